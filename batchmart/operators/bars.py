@@ -44,11 +44,11 @@ def current_bars(quote_bars: DataFrame) -> DataFrame:
 CURRENT_BARS_SQL = """
 WITH cur AS (
   SELECT ticker, trade_date,
-         CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
-         CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
-         CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
-         CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
-         CASE WHEN isnan(adj_close) THEN NULL ELSE adj_close END AS adj_close,
+         CASE WHEN isfinite(open) OR isinf(open) THEN open END AS open,
+         CASE WHEN isfinite(high) OR isinf(high) THEN high END AS high,
+         CASE WHEN isfinite(low) OR isinf(low) THEN low END AS low,
+         CASE WHEN isfinite(close) OR isinf(close) THEN close END AS close,
+         CASE WHEN isfinite(adj_close) OR isinf(adj_close) THEN adj_close END AS adj_close,
          volume, request_id, fetched_at, date
   FROM (SELECT *, CAST(date AS DATE) AS trade_date,
                row_number() OVER (PARTITION BY ticker, CAST(date AS DATE) ORDER BY fetched_at DESC) AS rn
@@ -153,8 +153,8 @@ def monthly_ohlc(bars: DataFrame) -> DataFrame:
 
 MONTHLY_OHLC_SQL = CURRENT_BARS_SQL + """
 SELECT ticker, CAST(year(trade_date) AS INT) AS yr, CAST(month(trade_date) AS INT) AS mo,
-       arg_min(open, trade_date) AS open, max(high) AS high, min(low) AS low,
-       arg_max(close, trade_date) AS close, CAST(sum(volume) AS BIGINT) AS volume, count(*) AS bar_days
+       arg_min_null(open, trade_date) AS open, max(high) AS high, min(low) AS low,
+       arg_max_null(close, trade_date) AS close, CAST(sum(volume) AS BIGINT) AS volume, count(*) AS bar_days
 FROM cur GROUP BY 1, 2, 3
 """
 
@@ -317,7 +317,7 @@ def index_relative_strength(bars: DataFrame, securities: DataFrame, index_ticker
 
 MONTHLY_RETURNS_SQL = CURRENT_BARS_SQL + """
 , ohlc AS (SELECT ticker, CAST(year(trade_date) AS INT) AS yr, CAST(month(trade_date) AS INT) AS mo,
-                  arg_min(open, trade_date) AS open, arg_max(close, trade_date) AS close FROM cur GROUP BY 1, 2, 3)
+                  arg_min_null(open, trade_date) AS open, arg_max_null(close, trade_date) AS close FROM cur GROUP BY 1, 2, 3)
 , mret AS (SELECT ticker, yr, mo, CASE WHEN open <> 0 THEN close / open - 1 END AS ret FROM ohlc)
 """
 
@@ -432,3 +432,11 @@ def price_range_slice(quote_bars: DataFrame, tickers: list[str], start: str, end
     hi = F.to_timestamp_ntz(F.date_add(F.to_date(F.lit(end)), 1).cast("string"))
     wanted = quote_bars.where(F.col("ticker").isin(*tickers) & (F.col("date") >= lo) & (F.col("date") < hi))
     return current_bars(wanted).select(*BAR_COLUMNS)
+
+
+# Default slice of the price_range_slice job: every security's ticker, calendar 2019.
+PRICE_RANGE_SLICE_SQL = CURRENT_BARS_SQL + """
+SELECT ticker, trade_date, open, high, low, close, adj_close, volume, request_id, fetched_at FROM cur
+WHERE ticker IN (SELECT ticker FROM securities WHERE ticker IS NOT NULL)
+  AND trade_date BETWEEN DATE '2019-01-01' AND DATE '2019-12-31'
+"""
