@@ -342,13 +342,28 @@ def order_value_quantiles(orders: DataFrame, items: DataFrame, accuracy: int = 1
     )
 
 
-def approx_daily_customers(orders: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Approximate distinct customers (HyperLogLog++) and exact distinct orders per day."""
-    o = completed_orders_for_counts(orders)
-    return o.groupBy(_day().alias("order_day")).agg(
-        F.approx_count_distinct("order_customer_id", relative_sd).alias("approx_customers"),
-        F.countDistinct("order_id").alias("n_orders"),
-    )
+def approx_daily_customers(orders: DataFrame, method: str = "exact", relative_sd: float = 0.01) -> DataFrame:
+    """Distinct customers and exact distinct orders per day of completed orders.
+
+    ``method="exact"`` counts distinct customers in two aggregation stages: (day,
+    customer) pairs are de-duplicated map-side, shuffled, then counted per day, so the
+    result has no error. ``method="sketch"`` uses HyperLogLog++ (``approx_count_distinct``)
+    and shuffles only one sketch per day and partition; it is cheaper on very large days
+    but small days can be off by one customer through register collisions.
+    """
+    o = completed_orders_for_counts(orders).withColumn("order_day", _day())
+    n_orders = o.groupBy("order_day").agg(F.countDistinct("order_id").alias("n_orders"))
+    if method == "sketch":
+        customers = o.groupBy("order_day").agg(
+            F.approx_count_distinct("order_customer_id", relative_sd).alias("approx_customers"))
+    elif method == "exact":
+        customers = (
+            o.select("order_day", "order_customer_id").distinct()
+            .groupBy("order_day").agg(F.count(F.lit(1)).alias("approx_customers"))
+        )
+    else:
+        raise ValueError(f"unknown method {method!r}")
+    return customers.join(n_orders, "order_day").select("order_day", "approx_customers", "n_orders")
 
 
 def completed_orders_for_counts(orders: DataFrame) -> DataFrame:
