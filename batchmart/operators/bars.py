@@ -421,16 +421,22 @@ def approx_median_close(bars: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def price_range_slice(quote_bars: DataFrame, tickers: list[str], start: str, end: str) -> DataFrame:
-    """Current bars of the listed tickers with trade_date in [start, end], both included.
-
-    The ticker list and the day range are applied to the raw deliveries first, as
-    predicates on the stored columns, so they reach the Parquet scan; the current bar of
-    a (ticker, day) only depends on that day's deliveries.
+def price_range_slice(quote_bars: DataFrame, tickers: list[str] | DataFrame, start: str, end: str) -> DataFrame:
+    """Current bars of the chosen tickers with trade_date in [start, end], both included.
+
+    ``tickers`` is a list (pushed to the Parquet scan as an IN filter) or a one-column
+    DataFrame of tickers (applied as a semi-join, so a long list never goes through the
+    driver). The day range is applied to the raw deliveries as a predicate on the stored
+    ``date`` column, so it reaches the scan too; the current bar of a (ticker, day) only
+    depends on that day's deliveries.
     """
     lo = F.to_timestamp_ntz(F.lit(start))
     hi = F.to_timestamp_ntz(F.date_add(F.to_date(F.lit(end)), 1).cast("string"))
-    wanted = quote_bars.where(F.col("ticker").isin(*tickers) & (F.col("date") >= lo) & (F.col("date") < hi))
+    wanted = quote_bars.where((F.col("date") >= lo) & (F.col("date") < hi))
+    if isinstance(tickers, DataFrame):
+        wanted = wanted.join(tickers.select("ticker").distinct(), "ticker", "left_semi")
+    else:
+        wanted = wanted.where(F.col("ticker").isin(*tickers))
     return current_bars(wanted).select(*BAR_COLUMNS)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from batchmart.operators import bars as B
 from batchmart.operators import deliveries as D
 from batchmart.operators import forecast, series
-from batchmart.operators.calendar import date_dimension
+from batchmart.operators.calendar import date_dimension as calendar_dimension
 from batchmart.session import run_folder
 from batchmart.sources.tables import read_table
 
@@ -96,8 +96,8 @@ def weekday_price_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     bars = _bars(spark, data_dir)
     span = bars.agg(F.min("trade_date").alias("lo"), F.max("trade_date").alias("hi")).first()
     if span["lo"] is None:
-        return B.weekday_price_moves(bars, date_dimension(spark, "2000-01-01", "2000-01-01").limit(0))
-    return B.weekday_price_moves(bars, date_dimension(spark, span["lo"], span["hi"]))
+        return B.weekday_price_moves(bars, calendar_dimension(spark, "2000-01-01", "2000-01-01").limit(0))
+    return B.weekday_price_moves(bars, calendar_dimension(spark, span["lo"], span["hi"]))
 
 
 def index_relative_strength(spark: SparkSession, data_dir: str, index_ticker: str = "^QMX") -> DataFrame:
@@ -155,9 +155,8 @@ def return_correlation(spark: SparkSession, data_dir: str, left: str | None = No
 def price_range_slice(spark: SparkSession, data_dir: str, tickers: list[str] | None = None,
                       start: str = "2019-01-01", end: str = "2019-12-31") -> DataFrame:
     """Current bars of ``tickers`` (default: every ticker in the security master) in [start, end]."""
-    if tickers is None:
-        tickers = [r["ticker"] for r in read_table(spark, data_dir, "securities").select("ticker").collect()]
-    return B.price_range_slice(_quotes(spark, data_dir), tickers, start, end)
+    chosen = read_table(spark, data_dir, "securities").select("ticker") if tickers is None else tickers
+    return B.price_range_slice(_quotes(spark, data_dir), chosen, start, end)
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,3 +246,11 @@ def price_study(spark: SparkSession, data_dir: str, left: str | None = None, rig
         F.col("left_max").alias("value_1"), F.col("left_min").alias("value_2"),
         F.col("right_max").alias("value_3"), F.col("right_min").alias("value_4"))
     return reduce(DataFrame.unionByName, [monthly, yearly, moves, ranges])
+
+
+def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar table over the span of the delivered bars' days."""
+    span = _quotes(spark, data_dir).agg(F.min(F.to_date("date")).alias("lo"), F.max(F.to_date("date")).alias("hi")).first()
+    if span["lo"] is None:
+        return calendar_dimension(spark, "2000-01-01", "2000-01-01").limit(0)
+    return calendar_dimension(spark, span["lo"], span["hi"])

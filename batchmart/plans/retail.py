@@ -13,6 +13,7 @@ from batchmart.schemas import DAILY_PRODUCT_REVENUE, ddl
 from batchmart.session import run_folder, run_suffix
 from batchmart.sinks.csv import read_csv, write_csv
 from batchmart.sources.tables import read_table, register_views
+from batchmart.sources.tables import source_file_inventory as tables_inventory
 
 
 def _shop(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -164,3 +165,8 @@ STORED_TABLES = ("shop_orders", "order_items", "products", "landing_lines", "sec
 
 def input_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.input_row_counts({name: read_table(spark, data_dir, name) for name in STORED_TABLES})
+
+
+def source_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data files behind each stored table, with size and row count, checked before loads."""
+    return tables_inventory({name: read_table(spark, data_dir, name) for name in STORED_TABLES})

@@ -6,7 +6,10 @@ scan is declared lazily and Catalyst prunes and pushes down into it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from batchmart import schemas
 
@@ -35,3 +38,17 @@ def register_views(spark: SparkSession, data_dir: str, names: list[str], suffix:
         )
         registered[name] = view
     return registered
+
+
+def source_file_inventory(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per data file of each named table: file name, size in bytes and rows.
+
+    Uses the scan's hidden ``_metadata`` column, so only file metadata and row counts are
+    read; a file without rows does not appear.
+    """
+    parts = [
+        df.select(F.lit(name).alias("table_name"), "_metadata.file_name", "_metadata.file_size")
+        .groupBy("table_name", "file_name", "file_size").agg(F.count(F.lit(1)).alias("row_count"))
+        for name, df in tables.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)

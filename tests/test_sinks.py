@@ -68,3 +68,21 @@ def test_jdbc_copy_replaces_previous(spark):
     assert got == sorted(ROWS, key=repr)
     export_jdbc(df.limit(0), url, "REVENUE")
     assert read_jdbc(spark, url, "REVENUE").count() == 0
+
+
+def test_csv_folder_named_as_table_without_copy(spark, scratch):
+    from batchmart.sinks.csv import register_csv_table
+
+    df = spark.createDataFrame(ROWS, DAILY_PRODUCT_REVENUE)
+    write_csv(df, f"{scratch}/named")
+    name = f"csv_{run_suffix()}"
+    register_csv_table(spark, name, DAILY_PRODUCT_REVENUE, f"{scratch}/named")
+    assert sorted(map(tuple, spark.table(name).collect()), key=repr) == sorted(ROWS, key=repr)
+    assert spark.sql(f"DESCRIBE EXTENDED {name}").where("col_name = 'Location'").first()[1].endswith("named")
+
+
+def test_source_file_inventory_counts_rows(spark, sf001):
+    from batchmart.plans.retail import source_file_inventory
+
+    rows = {r.table_name: r.row_count for r in source_file_inventory(spark, sf001).collect()}
+    assert rows["shop_orders"] == spark.read.parquet(f"{sf001}/shop_orders.parquet").count()
