@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from batchmart.operators.retail import completed_items
 from batchmart.operators.series import daily_returns
+from batchmart.session import ensure_checkpoint_dir
 
 
 def _month_index(d) -> F.Column:
@@ -56,7 +57,10 @@ def product_demand_forecast(orders: DataFrame, items: DataFrame, products: DataF
     per product with ``regr_slope``/``regr_intercept``; products with fewer than 3 months
     get their mean instead. Forecasts are never negative.
     """
-    units = monthly_units(orders, items, products)
+    ensure_checkpoint_dir(orders.sparkSession)
+    # Monthly units are small; materialising them once serves both the "latest month"
+    # lookup and the fit without running the order-item join twice.
+    units = monthly_units(orders, items, products).checkpoint(eager=True)
     if as_of is None:
         last = units.agg(F.max("m")).first()[0]
     else:

@@ -11,8 +11,8 @@ from batchmart.operators.retail import distinct_rows
 
 
 def _duplicate_ids(df: DataFrame, id_col: str, table_name: str) -> DataFrame:
-    # Hash-partitioning on the id serves both groupings below with one shuffle.
-    versions = df.repartition(id_col).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+    # Copies are counted map-side first, so a heavily repeated row never moves whole.
+    versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
     per_id = versions.groupBy(id_col).agg(
         F.sum("n").alias("copies"), F.count(F.lit(1)).alias("distinct_versions")
     )
@@ -69,7 +69,7 @@ SELECT * FROM f WHERE missing_order OR missing_product
 
 def orders_without_items(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Distinct orders whose id is no item's order id."""
-    o = distinct_rows(orders, "order_id")
+    o = distinct_rows(orders)
     item_orders = items.select("order_item_order_id").where(F.col("order_item_order_id").isNotNull())
     return o.join(item_orders, o.order_id == item_orders.order_item_order_id, "left_anti")
 

@@ -9,12 +9,14 @@ Rules shared by every revenue operator:
   ``product_id = order_item_product_id``; unmatched rows and NULL keys drop out.
 * Money is summed exactly as decimals.
 
-Scale notes. Removing repeated rows needs rows that are copies of each other in one
-task; hash-partitioning on the join key does that (copies agree on every column, the
-key included), so the de-duplication and the join share one shuffle per table. Item
-revenue is pre-aggregated per (product id, order date) before it meets the catalogue,
-so the product join sees aggregated rows and a best-selling product is collapsed by the
-partial (map-side) aggregation rather than sent whole to one task.
+Scale notes. Repeated rows are removed with ``distinct()``, which combines copies
+map-side before its shuffle and spreads rows by all their columns, so even a row
+repeated a billion times, or a key holding a third of the rows, never lands whole in
+one task. The following join shuffles on its key as Spark requires it, which lets
+adaptive execution split a skewed key's partition. Item revenue is pre-aggregated per
+(product id, order date) before it meets the catalogue, so the product join sees
+aggregated rows and a best-selling product is collapsed by the partial (map-side)
+aggregation rather than sent whole to one task.
 
 Each ``*_SQL`` constant states the same result in SQL over the stored tables
 registered as views under their own names; tests compare the two.
@@ -33,14 +35,8 @@ from batchmart.schemas import MONEY_SUM
 COMPLETED_STATUSES = ("COMPLETE", "CLOSED")
 
 
-def distinct_rows(df: DataFrame, *cluster_by: str) -> DataFrame:
-    """Identical repeated rows once, hash-partitioned on ``cluster_by`` when given.
-
-    Partitioning on a key that a later join or aggregation uses lets the de-duplication
-    reuse that exchange instead of shuffling on every column.
-    """
-    if cluster_by:
-        df = df.repartition(*cluster_by)
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Identical repeated rows once (NULLs equal), combining copies map-side first."""
     return df.distinct()
 
 
@@ -71,15 +67,15 @@ FROM (SELECT DISTINCT * FROM shop_orders) GROUP BY order_status
 
 
 def matched_orders(orders: DataFrame, statuses: Sequence[str] | None = COMPLETED_STATUSES) -> DataFrame:
-    """Distinct orders (optionally only those with a status in ``statuses``), partitioned by id."""
+    """Distinct orders with an id (optionally only those with a status in ``statuses``)."""
     if statuses is not None:
         orders = completed_orders(orders, statuses)
-    return distinct_rows(orders.where(F.col("order_id").isNotNull()), "order_id")
+    return distinct_rows(orders.where(F.col("order_id").isNotNull()))
 
 
 def matched_items(items: DataFrame) -> DataFrame:
-    """Distinct item rows with an order id, partitioned by that id for the order join."""
-    return distinct_rows(items.where(F.col("order_item_order_id").isNotNull()), "order_item_order_id")
+    """Distinct item rows with an order id."""
+    return distinct_rows(items.where(F.col("order_item_order_id").isNotNull()))
 
 
 def order_item_lines(orders: DataFrame, items: DataFrame) -> DataFrame:

@@ -94,7 +94,8 @@ def weekday_price_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean move per ticker and weekday, the weekday taken from a calendar dimension built
     over the bars' date span (its size is bounded by that span)."""
     bars = _bars(spark, data_dir)
-    span = bars.agg(F.min("trade_date").alias("lo"), F.max("trade_date").alias("hi")).first()
+    day = F.to_date("date")
+    span = _quotes(spark, data_dir).agg(F.min(day).alias("lo"), F.max(day).alias("hi")).first()
     if span["lo"] is None:
         return B.weekday_price_moves(bars, calendar_dimension(spark, "2000-01-01", "2000-01-01").limit(0))
     return B.weekday_price_moves(bars, calendar_dimension(spark, span["lo"], span["hi"]))
