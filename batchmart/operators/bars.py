@@ -40,6 +40,21 @@ def current_bars(quote_bars: DataFrame) -> DataFrame:
     )
 
 
+def merge_bars(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Upsert deliveries into a bar table keyed by (ticker, trade_date).
+
+    A delivered bar replaces the stored bar of its key only when it was fetched later,
+    so merging in any order, or merging the same deliveries again, gives the same table.
+    """
+    incoming = current_bars(deliveries).alias("n")
+    joined = incoming.join(stored.alias("p"), ["ticker", "trade_date"], "left")
+    newer = joined.where(F.col("p.fetched_at").isNull() | (F.col("n.fetched_at") > F.col("p.fetched_at"))).select(
+        "ticker", "trade_date", *[F.col(f"n.{c}").alias(c) for c in BAR_COLUMNS[2:]]
+    )
+    kept = stored.join(newer.select("ticker", "trade_date"), ["ticker", "trade_date"], "left_anti")
+    return kept.select(*BAR_COLUMNS).unionByName(newer.select(*BAR_COLUMNS))
+
+
 # SQL prefix naming the current bars ``cur`` (DuckDB).
 CURRENT_BARS_SQL = """
 WITH cur AS (

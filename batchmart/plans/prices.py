@@ -15,8 +15,10 @@ from batchmart.operators import bars as B
 from batchmart.operators import deliveries as D
 from batchmart.operators import forecast, series
 from batchmart.operators.calendar import date_dimension as calendar_dimension
+from batchmart.schemas import BARS
 from batchmart.session import run_folder
 from batchmart.sources.tables import read_table
+from batchmart.streaming import state
 
 
 def _quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,15 +36,20 @@ def _pair(bars: DataFrame, left: str | None, right: str | None) -> tuple[str, st
     return left, right
 
 
-def upsert_daily_close(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
-    """Merge the deliveries into a bar table keyed by (ticker, trade_date) and return it.
+def upsert_daily_close(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+    """Merge the deliveries into the bar table at ``table_root`` (keyed by ticker and
+    trading day, a later fetch replacing an earlier one) and return the new version.
 
-    The table is written as a new version (stored bars upserted with the current
-    deliveries); a rerun with the same input writes the same rows.
+    Each merge writes a new version folder next to the previous ones, so the stored
+    table is never read and overwritten by the same query; rerunning with the same
+    deliveries yields the same rows.
     """
-    path = table_path or run_folder(spark, "daily_bars")
-    B.current_bars(_quotes(spark, data_dir)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    root = table_root or run_folder(spark, "daily_bars")
+    found = state.versions(spark, root)
+    stored = state.read_latest(spark, root, BARS)
+    merged = B.merge_bars(stored, _quotes(spark, data_dir))
+    state.write_version(merged, root, (found[-1] + 1) if found else 0)
+    return state.read_latest(spark, root, BARS)
 
 
 def normalize_quote_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,9 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from batchmart import schemas
-from batchmart.operators.bars import PRICE_COLUMNS
+from batchmart.operators.bars import merge_bars
 from batchmart.operators.merge import DELIVERY_ORDER
-from batchmart.functions.columns import nan_to_null
 from batchmart.operators.retail import COMPLETED_STATUSES
 from batchmart.sources import landing as L
 from batchmart.session import run_folder
@@ -144,21 +143,10 @@ def load_quote_bars(spark: SparkSession, quotes_source: str, root: str, max_file
     """Upsert arriving provider replies into the current bar table (later fetch wins)."""
     replies = _source(spark, schemas.QUOTE_BARS, quotes_source, max_files)
     table = f"{root}/bars"
-    payload = [c for c in schemas.QUOTE_BARS.fieldNames() if c not in ("ticker", "date")]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        winners = (
-            batch.withColumn("trade_date", F.to_date("date"))
-            .groupBy("ticker", "trade_date").agg(F.max_by(F.struct(*payload), "fetched_at").alias("b"))
-            .select("ticker", "trade_date", *[F.col(f"b.{c}").alias(c) for c in payload])
-            .select("ticker", "trade_date", *[nan_to_null(c).alias(c) for c in PRICE_COLUMNS],
-                    "volume", "request_id", "fetched_at")
-        )
         previous = state.read_version_before(spark, table, batch_id, schemas.BARS)
-        newer = winners.alias("n").join(previous.alias("p"), ["ticker", "trade_date"], "left").where(
-            F.col("p.fetched_at").isNull() | (F.col("n.fetched_at") > F.col("p.fetched_at"))
-        ).select("ticker", "trade_date", *[F.col(f"n.{c}").alias(c) for c in schemas.BARS.fieldNames()[2:]])
-        state.write_version(upsert_rows(previous, newer, ["ticker", "trade_date"]), table, batch_id)
+        state.write_version(merge_bars(previous, batch), table, batch_id)
 
     run_stream(replies, handle, f"{root}/_checkpoint")
     return state.read_latest(spark, table, schemas.BARS)

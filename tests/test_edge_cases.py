@@ -187,3 +187,18 @@ def test_backfill_is_idempotent_and_leaves_other_tickers(spark, warehouse):
     W.finalize_fact(spark, warehouse)
     assert spark.table(warehouse.fact_table).count() == 3
     assert spark.table(warehouse.fact_table).where(F.hour("date") != 0).count() == 0
+
+
+def test_bar_table_merge_keeps_latest_fetch_in_any_order(spark, scratch):
+    from batchmart.plans import prices
+
+    early, late = D(2022, 1, 3), D(2022, 2, 3)
+    first = _quotes(spark, [("X", D(2020, 1, 2), 1.0, 1.0, 1.0, 1.0, 1.0, 1, 1, late)])
+    second = _quotes(spark, [("X", D(2020, 1, 2, 5), 2.0, 2.0, 2.0, 2.0, 2.0, 2, 2, early),
+                             ("X", D(2020, 1, 3), 3.0, 3.0, 3.0, 3.0, 3.0, 3, 3, early)])
+    merged = B.merge_bars(B.merge_bars(spark.createDataFrame([], schemas.BARS), second), first)
+    again = B.merge_bars(B.merge_bars(spark.createDataFrame([], schemas.BARS), first), second)
+    rows = sorted(map(tuple, merged.collect()))
+    assert rows == sorted(map(tuple, again.collect()))
+    assert [r[-2] for r in rows] == [1, 3]
+    assert sorted(map(tuple, B.merge_bars(merged, second).collect())) == rows
