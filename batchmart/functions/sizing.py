@@ -1,0 +1,24 @@
+"""Proven size bounds for broadcast joins.
+
+A side is broadcast only after counting that it has at most ``max_rows`` rows. The
+check reads at most ``max_rows + 1`` rows (the limit stops the scan early), so it is
+cheap even when the side turns out to be large; callers then take a shuffle join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# About 100k narrow rows (ids, names, dates) stays well under typical broadcast sizes.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged."""
+    return F.broadcast(df) if bounded(df, max_rows) else df

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchmart.functions.columns import abs_move, exact_avg_3, nan_to_null, safe_ratio
+from batchmart.functions.sizing import broadcast_if_bounded
 
 PRICE_COLUMNS = ("open", "high", "low", "close", "adj_close")
 BAR_COLUMNS = ("ticker", "trade_date", *PRICE_COLUMNS, "volume", "request_id", "fetched_at")
@@ -231,7 +232,7 @@ def weekday_price_moves(bars: DataFrame, calendar: DataFrame) -> DataFrame:
     """
     keyed = bars.select("ticker", F.date_format("trade_date", "yyyyMMdd").cast("int").alias("cobdate"),
                         abs_move().alias("move"))
-    days = calendar.select("cobdate", "week_day")
+    days = broadcast_if_bounded(calendar.select("cobdate", "week_day"))
     joined = keyed.join(days, "cobdate", "inner")
     return joined.groupBy("ticker", "week_day").agg(
         F.count(F.lit(1)).alias("bars"), F.avg("move").alias("avg_move")
@@ -321,7 +322,7 @@ def monthly_returns(bars: DataFrame) -> DataFrame:
 def index_relative_strength(bars: DataFrame, securities: DataFrame, index_ticker: str = "^QMX") -> DataFrame:
     """Each non-index security's monthly return minus the index's return that month."""
     rets = monthly_returns(bars).where(F.col("ret").isNotNull())
-    stocks = securities.where(~F.col("is_index")).select("ticker")
+    stocks = broadcast_if_bounded(securities.where(~F.col("is_index")).select("ticker"))
     index = rets.where(F.col("ticker") == F.lit(index_ticker)).select("yr", "mo", F.col("ret").alias("index_return"))
     mine = rets.join(stocks, "ticker", "left_semi")
     return mine.join(index, ["yr", "mo"], "inner").select(
@@ -347,7 +348,7 @@ WHERE s.ticker IN (SELECT ticker FROM securities WHERE NOT is_index)
 def sector_monthly_return(bars: DataFrame, securities: DataFrame) -> DataFrame:
     """Mean monthly return and contributing tickers per (sector, year, month)."""
     rets = monthly_returns(bars).where(F.col("ret").isNotNull())
-    sectors = securities.where(F.col("sector").isNotNull()).select("ticker", "sector")
+    sectors = broadcast_if_bounded(securities.where(F.col("sector").isNotNull()).select("ticker", "sector"))
     return rets.join(sectors, "ticker", "inner").groupBy("sector", "yr", "mo").agg(
         F.count(F.lit(1)).alias("tickers"), F.avg("ret").alias("avg_return")
     )
@@ -381,7 +382,7 @@ FROM cur GROUP BY 1, 2, 3
 
 def market_breadth(bars: DataFrame, securities: DataFrame) -> DataFrame:
     """Per day: bars of non-index tickers that rose, fell, stayed flat or are unknown."""
-    indexes = securities.where(F.col("is_index")).select("ticker")
+    indexes = broadcast_if_bounded(securities.where(F.col("is_index")).select("ticker"))
     stocks = bars.join(indexes, "ticker", "left_anti")
     o, c = F.col("open"), F.col("close")
     return stocks.groupBy("trade_date").agg(
@@ -405,7 +406,7 @@ GROUP BY trade_date
 def listing_span_check(quote_bars: DataFrame, securities: DataFrame) -> DataFrame:
     """Tickers with delivered days outside their listing period, or unknown to the master."""
     days = quote_bars.select("ticker", F.to_date("date").alias("d")).distinct()
-    sec = securities.select("ticker", "listed_on", "delisted_on", F.lit(True).alias("known"))
+    sec = broadcast_if_bounded(securities.select("ticker", "listed_on", "delisted_on", F.lit(True).alias("known")))
     joined = days.join(sec, "ticker", "left")
     outside = F.col("known") & (
         (F.col("d") < F.col("listed_on")) | (F.col("delisted_on").isNotNull() & (F.col("d") > F.col("delisted_on")))

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from batchmart.functions.sizing import broadcast_if_bounded
 from batchmart.operators.retail import distinct_rows
 
 
@@ -44,7 +45,7 @@ def orphan_order_items(items: DataFrame, orders: DataFrame, products: DataFrame)
     """Items whose order (NULL or unknown) or product is missing, with a flag for each."""
     i = distinct_rows(items)
     order_ids = orders.select(F.col("order_id").alias("known_order")).distinct()
-    product_ids = products.select(F.col("product_id").alias("known_product")).distinct()
+    product_ids = broadcast_if_bounded(products.select(F.col("product_id").alias("known_product")).distinct())
     flagged = (
         i.join(order_ids, i.order_item_order_id == order_ids.known_order, "left")
         .join(product_ids, i.order_item_product_id == product_ids.known_product, "left")
@@ -84,7 +85,7 @@ def item_price_checks(items: DataFrame, products: DataFrame) -> DataFrame:
     """Items of known products whose unit price differs from the catalogue, or whose
     subtotal is not quantity × unit price (exact decimal comparison)."""
     i = distinct_rows(items)
-    p = products.select("product_id", F.col("product_price").alias("catalog_price"))
+    p = broadcast_if_bounded(products.select("product_id", F.col("product_price").alias("catalog_price")))
     joined = i.join(p, i.order_item_product_id == p.product_id, "inner")
     price_differs = F.coalesce(
         F.col("catalog_price").isNotNull() & (F.col("catalog_price") != F.col("order_item_product_price")), F.lit(False)

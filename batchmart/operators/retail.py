@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchmart.functions.columns import money_sum
+from batchmart.functions.sizing import BROADCAST_MAX_ROWS, bounded, broadcast_if_bounded
 from batchmart.schemas import MONEY_SUM
 
 COMPLETED_STATUSES = ("COMPLETE", "CLOSED")
@@ -106,7 +107,7 @@ def completed_items(orders: DataFrame, items: DataFrame, statuses: Sequence[str]
 def completed_order_lines(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """Order date, product name and subtotal of each item of a completed order whose product is known."""
     lines = completed_items(orders, items)
-    p = products.select("product_id", "product_name")
+    p = broadcast_if_bounded(products.select("product_id", "product_name"))
     return lines.join(p, lines.order_item_product_id == p.product_id, "inner").select(
         "order_item_id", "order_date", "product_name", "order_item_subtotal"
     )
@@ -123,20 +124,28 @@ WHERE o.order_status IN ('COMPLETE', 'CLOSED')
 
 def product_revenue_by(orders: DataFrame, items: DataFrame, products: DataFrame,
                        order_keys: dict[str, Column], product_columns: Sequence[str] = ("product_name",),
-                       item_count: bool = False) -> DataFrame:
+                       item_count: bool = False, broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Exact subtotal sums of completed-order items with a known product, grouped by the
     derived order keys and the product columns.
 
-    Item subtotals are first summed per (product id, order keys), so the catalogue join
-    and the final grouping work on pre-aggregated rows. With ``item_count`` the number of
+    A catalogue proven to hold at most ``broadcast_rows`` rows is broadcast and the lines
+    are aggregated once. A larger catalogue is met with a shuffle join, after item
+    subtotals are summed per (product id, order keys) so the join moves aggregated rows
+    and a best-selling product is collapsed map-side. With ``item_count`` the number of
     contributing item rows is returned too.
     """
     lines = completed_items(orders, items).withColumns(order_keys)
+    p = products.select("product_id", *product_columns)
+    if bounded(p, broadcast_rows):
+        joined = lines.join(F.broadcast(p), lines.order_item_product_id == p.product_id, "inner")
+        final = [F.sum("order_item_subtotal").cast(MONEY_SUM).alias("revenue")]
+        if item_count:
+            final.append(F.count(F.lit(1)).alias("item_count"))
+        return joined.groupBy(*order_keys, *product_columns).agg(*final)
     partial = [F.sum("order_item_subtotal").alias("partial_revenue")]
     if item_count:
         partial.append(F.count(F.lit(1)).alias("partial_items"))
     per_product = lines.groupBy("order_item_product_id", *order_keys).agg(*partial)
-    p = products.select("product_id", *product_columns)
     joined = per_product.join(p, per_product.order_item_product_id == p.product_id, "inner")
     final = [F.sum("partial_revenue").cast(MONEY_SUM).alias("revenue")]
     if item_count:

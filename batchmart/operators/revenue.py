@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchmart.functions.columns import money_sum, weekday_name
+from batchmart.functions.sizing import broadcast_if_bounded
 from batchmart.operators.pairs import co_occurrence_counts
 from batchmart.operators.retail import (
     completed_items,
@@ -41,7 +42,7 @@ def _day(c: str = "order_date"):
 def daily_revenue(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """Per calendar day: exact revenue, distinct orders and contributing item rows."""
     lines = completed_items(orders, items).where(F.col("order_date").isNotNull())
-    known = products.select("product_id")
+    known = broadcast_if_bounded(products.select("product_id"))
     matched = lines.join(known, lines.order_item_product_id == known.product_id, "left_semi")
     return matched.groupBy(_day().alias("order_day")).agg(
         money_sum("order_item_subtotal").alias("revenue"),
@@ -377,7 +378,7 @@ def completed_orders_for_counts(orders: DataFrame) -> DataFrame:
 def basket_product_pairs(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """Number of completed orders containing each unordered pair of distinct known products."""
     lines = completed_items(orders, items)
-    known = products.select("product_id")
+    known = broadcast_if_bounded(products.select("product_id"))
     basket = (
         lines.join(known, lines.order_item_product_id == known.product_id, "left_semi")
         .select(F.col("order_id").alias("basket"), F.col("order_item_product_id").alias("item"))
