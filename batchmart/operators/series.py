@@ -56,14 +56,13 @@ FROM cur
 
 def _ema_one_ticker(pdf: pd.DataFrame, alpha: float) -> pd.DataFrame:
     pdf = pdf.sort_values("trade_date")
-    ema, out = None, []
-    for value in pdf["adj_close"].to_numpy(dtype="float64", na_value=float("nan")):
-        if value == value:
-            ema = value if ema is None else alpha * value + (1 - alpha) * ema
-        out.append(ema)
+    close = pdf["adj_close"].astype("float64")
+    # adjust=False is the recursive form; ignore_na=True lets a NULL bar keep the
+    # previous value, and bars before the first value stay NULL.
+    ema = close.ewm(alpha=alpha, adjust=False, ignore_na=True).mean()
     return pd.DataFrame({
         "ticker": pdf["ticker"].to_numpy(), "trade_date": pdf["trade_date"].to_numpy(),
-        "adj_close": pdf["adj_close"].to_numpy(), "ema": pd.array(out, dtype="Float64"),
+        "adj_close": close.to_numpy(), "ema": ema.to_numpy(),
     })
 
 
@@ -71,8 +70,10 @@ def ema_close(bars: DataFrame, alpha: float = 2 / 21) -> DataFrame:
     """Exponential moving average of the adjusted close, bar by bar.
 
     The recursion ``ema = alpha * x + (1 - alpha) * previous`` has no closed form that
-    stays numerically safe over long histories, so each ticker's bars (one per trading
-    day) are folded in order by a grouped pandas function.
+    stays numerically safe over long histories, so each ticker's bars are folded in
+    order by a grouped pandas function (a vectorised exponential filter, no per-row
+    Python). A group is one ticker's current bars, at most one per trading day, so its
+    size is bounded by the calendar whatever the data volume.
     """
     return bars.select("ticker", "trade_date", "adj_close").groupBy("ticker").applyInPandas(
         lambda pdf: _ema_one_ticker(pdf, alpha),
