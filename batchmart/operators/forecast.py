@@ -121,10 +121,13 @@ def volatility_forecast(bars: DataFrame, as_of: str | None = None) -> DataFrame:
     ticker-month up to ``as_of`` whose next month is known, then applied to each ticker's
     latest month up to ``as_of``.
     """
+    ensure_checkpoint_dir(bars.sparkSession)
     vol = monthly_volatility(bars)
     if as_of is not None:
         vol = vol.where(F.col("m") <= _month_number(as_of))
-    feats = _vol_features(vol)
+    # One row per ticker-month: written once so the regression's passes and the scoring
+    # read it instead of recomputing the bars behind it.
+    feats = _vol_features(vol).checkpoint(eager=True)
     assembler = VectorAssembler(inputCols=["vol", "vol_3m", "vol_12m"], outputCol="features")
     train = feats.where(F.col("next_vol").isNotNull() & (F.col("next_m") == F.col("m") + 1))
     model = Pipeline(stages=[
@@ -148,6 +151,10 @@ def ticker_clusters(bars: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
         F.avg("ret").alias("mean_return"), F.stddev_samp("ret").alias("volatility"),
         F.count(F.lit(1)).alias("returns"),
     ).where((F.col("returns") >= 20) & F.col("volatility").isNotNull())
+    # One row per ticker: written once so the count, the scaler, every k-means pass and
+    # the assignment read it instead of recomputing the bars behind it.
+    ensure_checkpoint_dir(bars.sparkSession)
+    profile = profile.checkpoint(eager=True)
     n_tickers = profile.count()
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=["mean_return", "volatility"], outputCol="raw"),
