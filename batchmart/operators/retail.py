@@ -165,9 +165,14 @@ def daily_product_revenue(orders: DataFrame, items: DataFrame, products: DataFra
     )
 
 
+def daily_product_revenue_order() -> list[Column]:
+    """Date ascending (NULL first), revenue descending (NULL last), then product name."""
+    return [F.asc_nulls_first("order_date"), F.desc_nulls_last("revenue"), F.asc("product_name")]
+
+
 def sort_daily_product_revenue(df: DataFrame) -> DataFrame:
     """Date ascending (NULL first), revenue descending (NULL last), then product name."""
-    return df.orderBy(F.asc_nulls_first("order_date"), F.desc_nulls_last("revenue"), F.asc("product_name"))
+    return df.orderBy(*daily_product_revenue_order())
 
 
 DAILY_PRODUCT_REVENUE_SQL = """

@@ -28,7 +28,26 @@ def daily_product_revenue(spark: SparkSession, data_dir: str, output: str | None
     orders, items, products = _shop(spark, data_dir)
     result = retail.sort_daily_product_revenue(retail.daily_product_revenue(orders, items, products))
     path = output or run_folder(spark, "daily_product_revenue")
-    write_csv(result, path, num_files=num_files, sort_keys=["order_date", "product_name"])
+    write_csv(result, path, num_files=num_files, sort_keys=retail.daily_product_revenue_order())
+    return read_csv(spark, path, DAILY_PRODUCT_REVENUE)
+
+
+def daily_product_revenue_sized(spark: SparkSession, data_dir: str, output: str | None = None,
+                                num_files: int | None = None, rows_per_file: int = 5_000_000) -> DataFrame:
+    """Daily product revenue written as ``num_files`` headerless CSV files that are
+    consecutive ranges of the sort order, each sorted inside; read in file order they
+    give the sorted result. Without ``num_files`` there is one file per
+    ``rows_per_file`` result rows, so the file count grows with the data.
+
+    The aggregated result is checkpointed once to the shared folder, so counting its
+    rows and writing it do not run the order-item joins twice.
+    """
+    path = output or run_folder(spark, "daily_product_revenue_sized")
+    result = retail.daily_product_revenue(*_shop(spark, data_dir))
+    if num_files is None:
+        result = result.checkpoint(eager=True)
+        num_files = max(1, -(-result.count() // rows_per_file))
+    write_csv(result, path, num_files=num_files, sort_keys=retail.daily_product_revenue_order())
     return read_csv(spark, path, DAILY_PRODUCT_REVENUE)
 
 

@@ -3,6 +3,9 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+
+from batchmart.plans import retail as shop
 from batchmart.schemas import DAILY_PRODUCT_REVENUE
 from batchmart.sinks.csv import read_csv, write_csv
 from batchmart.sinks.jdbc import export_jdbc, read_jdbc
@@ -86,3 +89,22 @@ def test_source_file_inventory_counts_rows(spark, sf001):
 
     rows = {r.table_name: r.row_count for r in source_file_inventory(spark, sf001).collect()}
     assert rows["shop_orders"] == spark.read.parquet(f"{sf001}/shop_orders.parquet").count()
+
+
+@pytest.mark.parametrize("num_files", [None, 1, 3])
+def test_sized_revenue_files_are_consecutive_sorted_ranges(spark, sf001, scratch, num_files):
+    path = f"{scratch}/sized_revenue_{num_files}"
+    rows = shop.daily_product_revenue_sized(spark, sf001, output=path, num_files=num_files, rows_per_file=2_000)
+    files = sorted(f for f in spark.read.text(path).inputFiles() if f.endswith(".csv"))
+    want_files = num_files or -(-rows.count() // 2_000)
+    assert len(files) == want_files
+    in_file_order = []
+    for f in files:
+        in_file_order += [tuple(r) for r in read_csv(spark, f, DAILY_PRODUCT_REVENUE).collect()]
+
+    def order_key(r):
+        return (r[0] is not None, r[0] or dt.datetime.min, r[2] is None, -(r[2] or 0), r[1])
+
+    assert in_file_order == sorted(in_file_order, key=order_key)
+    whole = [tuple(r) for r in shop.daily_product_revenue(spark, sf001).collect()]
+    assert sorted(in_file_order, key=str) == sorted(whole, key=str)
