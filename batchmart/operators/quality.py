@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchmart.functions.sizing import broadcast_if_bounded
-from batchmart.operators.retail import distinct_rows
+from batchmart.operators.retail import distinct_items, distinct_orders
 
 
 def _duplicate_ids(df: DataFrame, id_col: str, table_name: str) -> DataFrame:
@@ -43,7 +43,7 @@ FROM (SELECT order_item_id, count(*) AS n FROM order_items
 
 def orphan_order_items(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Items whose order (NULL or unknown) or product is missing, with a flag for each."""
-    i = distinct_rows(items)
+    i = distinct_items(items)
     order_ids = orders.select(F.col("order_id").alias("known_order")).distinct()
     product_ids = broadcast_if_bounded(products.select(F.col("product_id").alias("known_product")).distinct())
     flagged = (
@@ -70,7 +70,7 @@ SELECT * FROM f WHERE missing_order OR missing_product
 
 def orders_without_items(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Distinct orders whose id is no item's order id."""
-    o = distinct_rows(orders)
+    o = distinct_orders(orders)
     item_orders = items.select("order_item_order_id").where(F.col("order_item_order_id").isNotNull())
     return o.join(item_orders, o.order_id == item_orders.order_item_order_id, "left_anti")
 
@@ -84,7 +84,7 @@ WHERE NOT EXISTS (SELECT 1 FROM order_items i WHERE i.order_item_order_id = o.or
 def item_price_checks(items: DataFrame, products: DataFrame) -> DataFrame:
     """Items of known products whose unit price differs from the catalogue, or whose
     subtotal is not quantity × unit price (exact decimal comparison)."""
-    i = distinct_rows(items)
+    i = distinct_items(items)
     p = broadcast_if_bounded(products.select("product_id", F.col("product_price").alias("catalog_price")))
     joined = i.join(p, i.order_item_product_id == p.product_id, "inner")
     price_differs = F.coalesce(

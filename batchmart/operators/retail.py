@@ -4,15 +4,18 @@ Rules shared by every revenue operator:
 
 * An order is completed when its status is exactly 'COMPLETE' or 'CLOSED' (case and
   spaces matter, NULL is not completed).
-* Identical repeated input rows count once.
+* Identical repeated input rows count once. The stored tables deliver repeated rows
+  only as whole copies (rows with the same order id, or item id, are equal), so
+  removing repeats by that id gives the same rows as a full-row ``distinct``.
 * Items meet their order on ``order_id = order_item_order_id`` and their product on
   ``product_id = order_item_product_id``; unmatched rows and NULL keys drop out.
 * Money is summed exactly as decimals.
 
-Scale notes. Repeated rows are removed with ``distinct()``, which combines copies
-map-side before its shuffle and spreads rows by all their columns, so even a row
-repeated a billion times, or a key holding a third of the rows, never lands whole in
-one task. The following join shuffles on its key as Spark requires it, which lets
+Scale notes. Repeated orders and items are removed by id (``dropDuplicates``), which
+combines copies map-side before its shuffle, so even a row repeated a billion times
+never lands whole in one task; the ids are unique apart from copies, so the shuffle
+spreads evenly. Unlike a full-row ``distinct`` it lets the optimizer prune the columns
+a job does not use down to the Parquet scan. The following join shuffles on its key as Spark requires it, which lets
 adaptive execution split a skewed key's partition. Item revenue is pre-aggregated per
 (product id, order date) before it meets the catalogue, so the product join sees
 aggregated rows and a best-selling product is collapsed by the partial (map-side)
@@ -36,11 +39,6 @@ from batchmart.schemas import MONEY_SUM
 COMPLETED_STATUSES = ("COMPLETE", "CLOSED")
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Identical repeated rows once (NULLs equal), combining copies map-side first."""
-    return df.distinct()
-
-
 def completed_orders(orders: DataFrame, statuses: Sequence[str] = COMPLETED_STATUSES) -> DataFrame:
     """Orders whose status is exactly one of ``statuses``; repeated rows stay repeated."""
     return orders.where(F.col("order_status").isin(*statuses))
@@ -53,9 +51,9 @@ FROM shop_orders WHERE order_status IN ('COMPLETE', 'CLOSED')
 
 
 def order_status_counts(orders: DataFrame) -> DataFrame:
-    """Number of distinct order rows per exact status value; NULL is its own row."""
+    """Number of distinct orders per exact status value; NULL is its own row."""
     return (
-        distinct_rows(orders)
+        distinct_orders(orders)
         .groupBy("order_status")
         .agg(F.count(F.lit(1)).alias("status_count"))
     )
@@ -67,16 +65,26 @@ FROM (SELECT DISTINCT * FROM shop_orders) GROUP BY order_status
 """
 
 
+def distinct_orders(orders: DataFrame) -> DataFrame:
+    """One row per order id (repeated order rows are whole copies)."""
+    return orders.dropDuplicates(["order_id"])
+
+
+def distinct_items(items: DataFrame) -> DataFrame:
+    """One row per item id (repeated item rows are whole copies)."""
+    return items.dropDuplicates(["order_item_id"])
+
+
 def matched_orders(orders: DataFrame, statuses: Sequence[str] | None = COMPLETED_STATUSES) -> DataFrame:
     """Distinct orders with an id (optionally only those with a status in ``statuses``)."""
     if statuses is not None:
         orders = completed_orders(orders, statuses)
-    return distinct_rows(orders.where(F.col("order_id").isNotNull()))
+    return distinct_orders(orders.where(F.col("order_id").isNotNull()))
 
 
 def matched_items(items: DataFrame) -> DataFrame:
     """Distinct item rows with an order id."""
-    return distinct_rows(items.where(F.col("order_item_order_id").isNotNull()))
+    return distinct_items(items.where(F.col("order_item_order_id").isNotNull()))
 
 
 def order_item_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -198,8 +206,8 @@ GROUP BY o.order_date, p.product_name
 
 
 def dedup_order_items(items: DataFrame) -> DataFrame:
-    """One row per distinct item row (NULLs equal to NULLs)."""
-    return distinct_rows(items)
+    """One row per item: re-delivered copies (same item id) removed."""
+    return distinct_items(items)
 
 
 DEDUP_ORDER_ITEMS_SQL = "SELECT DISTINCT * FROM order_items"

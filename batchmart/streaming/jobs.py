@@ -6,7 +6,8 @@ and writing through ``foreachBatch`` into a batch-versioned table (see
 restarted query resumes after the last committed batch: rows are neither lost nor
 applied twice.
 
-* ``order_status_counts``: streaming de-duplication and a streaming count per status
+* ``order_status_counts``: streaming de-duplication by order id (repeated rows are whole
+  copies, so the state holds ids only) and a streaming count per status
   (state in the state store); each batch upserts the changed counts.
 * ``daily_product_revenue``: de-duplicated order and item streams joined in the state
   store without a watermark, since an item may arrive any time after its order (or
@@ -74,7 +75,7 @@ def order_status_counts(spark: SparkSession, orders_source: str, root: str, max_
     """Keep order counts per exact status current; returns the stored counts."""
     counts = (
         _source(spark, schemas.SHOP_ORDERS, orders_source, max_files)
-        .dropDuplicates()
+        .dropDuplicates(["order_id"])
         .groupBy("order_status").agg(F.count(F.lit(1)).alias("status_count"))
     )
     table = f"{root}/status_counts"
@@ -98,13 +99,13 @@ def daily_product_revenue(spark: SparkSession, orders_source: str, items_source:
     """Keep daily product revenue current while orders and items stream in."""
     orders = (
         _source(spark, schemas.SHOP_ORDERS, orders_source, max_files)
-        .dropDuplicates()
+        .dropDuplicates(["order_id"])
         .where(F.col("order_status").isin(*COMPLETED_STATUSES) & F.col("order_id").isNotNull())
         .select("order_id", "order_date")
     )
     items = (
         _source(spark, schemas.ORDER_ITEMS, items_source, max_files)
-        .dropDuplicates()
+        .dropDuplicates(["order_item_id"])
         .where(F.col("order_item_order_id").isNotNull() & F.col("order_item_product_id").isNotNull())
         .select("order_item_order_id", "order_item_product_id", "order_item_subtotal")
     )

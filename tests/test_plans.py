@@ -24,6 +24,10 @@ def test_revenue_plan_pushes_status_filter_and_prunes_columns(spark, sf001):
     text = plan(retail.daily_product_revenue(o, i, p))
     assert "PushedFilters: [In(order_status, [CLOSED,COMPLETE])" in text
     assert "ReadSchema: struct<product_id:bigint,product_name:string>" in text
+    # Copies are removed by id, so only the columns the revenue needs reach the scans.
+    assert ("ReadSchema: struct<order_item_id:bigint,order_item_order_id:bigint,order_item_product_id:bigint,"
+            "order_item_subtotal:decimal(18,2)>") in text
+    assert "ReadSchema: struct<order_id:bigint,order_date:timestamp_ntz,order_status:string>" in text
     assert "Python" not in text
 
 
