@@ -1,9 +1,10 @@
 """Daily price bars: the current bar per ticker and day, and statistics over them.
 
 The provider re-fetches windows, so a (ticker, day) can hold several deliveries; the
-current bar is the one with the latest ``fetched_at``. It is picked with ``max_by`` in a
-grouping by (ticker, day), which combines map-side before the shuffle, so a ticker with
-many re-fetches is reduced where it is read. Every statistic below starts from the
+current bar is the one with the latest ``fetched_at``. It is picked with a
+``row_number() = 1`` filter over (ticker, day), which Spark plans as a window group
+limit that keeps one row per key in each map partition before the shuffle, so a ticker
+with many re-fetches is reduced where it is read. Every statistic below starts from the
 current bars; per-ticker windows then hold at most one row per trading day.
 """
 
@@ -21,14 +22,18 @@ BAR_COLUMNS = ("ticker", "trade_date", *PRICE_COLUMNS, "volume", "request_id", "
 
 def latest_deliveries(quote_bars: DataFrame) -> DataFrame:
     """The latest-fetched delivery per (ticker, calendar day), all columns kept, plus
-    ``trade_date``. Rows tied on (ticker, date, fetched_at) are identical copies."""
+    ``trade_date``. Rows tied on (ticker, date, fetched_at) are identical copies.
+
+    ``row_number() = 1`` is planned as a window group limit: each map partition keeps
+    one row per (ticker, day) before the shuffle, so re-fetches collapse where they are
+    read, and the columns a caller does not use are pruned down to the scan.
+    """
     payload = [c for c in quote_bars.columns if c != "ticker"]
-    latest = (
-        quote_bars.withColumn("trade_date", F.to_date("date"))
-        .groupBy("ticker", "trade_date")
-        .agg(F.max_by(F.struct(*payload), "fetched_at").alias("bar"))
+    newest_first = Window.partitionBy("ticker", "trade_date").orderBy(F.desc("fetched_at"))
+    ranked = quote_bars.withColumn("trade_date", F.to_date("date")).withColumn(
+        "fetch_rank", F.row_number().over(newest_first)
     )
-    return latest.select("ticker", "trade_date", *[F.col(f"bar.{c}").alias(c) for c in payload])
+    return ranked.where(F.col("fetch_rank") == 1).select("ticker", "trade_date", *payload)
 
 
 def current_bars(quote_bars: DataFrame) -> DataFrame:

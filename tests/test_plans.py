@@ -31,6 +31,12 @@ def test_revenue_plan_pushes_status_filter_and_prunes_columns(spark, sf001):
     assert "Python" not in text
 
 
+def test_current_bars_are_limited_map_side_and_pruned(spark, sf001):
+    text = plan(prices.monthly_avg_close(spark, sf001))
+    assert "WindowGroupLimit" in text and "Partial" in text
+    assert "ReadSchema: struct<ticker:string,date:timestamp_ntz,adj_close:double,fetched_at:timestamp_ntz>" in text
+
+
 def test_shop_and_price_jobs_stay_in_the_jvm(spark, sf001):
     for job in (shop.daily_revenue, shop.top_products_per_day, shop.customer_revenue, prices.monthly_avg_close,
                 prices.daily_returns, prices.max_drawdown, prices.monthly_ohlc):
