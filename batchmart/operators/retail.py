@@ -193,14 +193,19 @@ WHERE o.order_status IN ('COMPLETE', 'CLOSED')
 GROUP BY o.order_date, p.product_name
 """
 
-# The same query in Spark SQL over named inputs; used by the catalog-table job.
+# The same query in Spark SQL over named inputs; used by the catalog-table job. Copies
+# (same id, same row) are removed by grouping on the id, so only the columns used here
+# are read.
 DAILY_PRODUCT_REVENUE_SPARK_SQL = """
 SELECT o.order_date, p.product_name,
        CAST(round(sum(i.order_item_subtotal), 2) AS DECIMAL(28,2)) AS revenue
-FROM (SELECT DISTINCT * FROM IDENTIFIER(:orders)) o
-JOIN (SELECT DISTINCT * FROM IDENTIFIER(:items)) i ON o.order_id = i.order_item_order_id
+FROM (SELECT order_id, any_value(order_date) AS order_date
+      FROM IDENTIFIER(:orders) WHERE order_status IN ('COMPLETE', 'CLOSED') GROUP BY order_id) o
+JOIN (SELECT order_item_id, any_value(order_item_order_id) AS order_item_order_id,
+             any_value(order_item_product_id) AS order_item_product_id,
+             any_value(order_item_subtotal) AS order_item_subtotal
+      FROM IDENTIFIER(:items) GROUP BY order_item_id) i ON o.order_id = i.order_item_order_id
 JOIN IDENTIFIER(:products) p ON p.product_id = i.order_item_product_id
-WHERE o.order_status IN ('COMPLETE', 'CLOSED')
 GROUP BY o.order_date, p.product_name
 """
 
