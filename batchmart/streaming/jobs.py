@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from batchmart import schemas
 from batchmart.operators.bars import merge_bars
 from batchmart.operators.merge import DELIVERY_ORDER
-from batchmart.operators.retail import COMPLETED_STATUSES
+from batchmart.operators.retail import COMPLETED_STATUSES, distinct_orders
 from batchmart.sources import landing as L
 from batchmart.session import run_folder
 from batchmart.sources.tables import read_table
@@ -182,7 +182,7 @@ def merge_landed_orders(spark: SparkSession, landing_source: str, stored_orders:
             F.max_by(F.struct(*[c for c in ORDERS_STATE.fieldNames() if c != "order_id"]), key).alias("w")
         ).select("order_id", "w.*")
         if not [v for v in state.versions(spark, table) if v < batch_id]:
-            previous = stored_orders.distinct().select(
+            previous = distinct_orders(stored_orders).select(
                 *schemas.SHOP_ORDERS.fieldNames(),
                 *[F.lit(None).cast(f.dataType).alias(f.name) for f in ORDERS_STATE.fields[4:]],
             )
