@@ -202,3 +202,30 @@ def test_bar_table_merge_keeps_latest_fetch_in_any_order(spark, scratch):
     assert rows == sorted(map(tuple, again.collect()))
     assert [r[-2] for r in rows] == [1, 3]
     assert sorted(map(tuple, B.merge_bars(merged, second).collect())) == rows
+
+
+def test_revenue_with_a_hot_order_and_hot_copies(spark, scratch):
+    # Made-up shop rows: order 1 holds a third of all items, one item row is repeated
+    # 3000 times, and a few rows have NULL keys or unknown products.
+    m = Decimal
+    orders = [(o, D(2021, 1, 1 + o % 3), o, "COMPLETE" if o % 4 else "CLOSED") for o in range(1, 301)]
+    orders += [(1, D(2021, 1, 2), 1, "COMPLETE")] * 50 + [(301, D(2021, 1, 1), 9, "PENDING")]
+    items = [(i, 1, 100 + i % 7, 1, m(f"{i % 50}.25"), m(f"{i % 50}.25")) for i in range(1, 1001)]
+    items += [(1000 + i, 2 + i % 299, 100 + i % 5, 2, m("3.10"), m("1.55")) for i in range(1, 2001)]
+    items += [(5000, 7, 103, 1, m("9.99"), m("9.99"))] * 3000
+    items += [(6000, None, 100, 1, m("1.00"), m("1.00")), (6001, 7, None, 1, m("1.00"), m("1.00")),
+              (6002, 7, 999, 1, m("1.00"), m("1.00")), (6003, 301, 100, 1, m("1.00"), m("1.00"))]
+    products = [(p, 1, f"P{p % 4}", None, m("1.00"), None) for p in range(100, 107)]
+    for name, rows, schema in [("shop_orders", orders, schemas.SHOP_ORDERS), ("order_items", items, schemas.ORDER_ITEMS),
+                               ("products", products, schemas.PRODUCTS)]:
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/{name}.parquet")
+
+    done = {o: d for o, d, _, s in set(orders) if s in ("COMPLETE", "CLOSED")}
+    names = {p: n for p, _, n, *_ in products}
+    want = {}
+    for _, order_id, product_id, _, subtotal, _ in set(items):
+        if order_id in done and product_id in names:
+            key = (done[order_id], names[product_id])
+            want[key] = want.get(key, 0) + subtotal
+    got = {(r.order_date, r.product_name): r.revenue for r in shop.daily_product_revenue(spark, scratch).collect()}
+    assert got == want
