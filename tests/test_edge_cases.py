@@ -190,8 +190,6 @@ def test_backfill_is_idempotent_and_leaves_other_tickers(spark, warehouse):
 
 
 def test_bar_table_merge_keeps_latest_fetch_in_any_order(spark, scratch):
-    from batchmart.plans import prices
-
     early, late = D(2022, 1, 3), D(2022, 2, 3)
     first = _quotes(spark, [("X", D(2020, 1, 2), 1.0, 1.0, 1.0, 1.0, 1.0, 1, 1, late)])
     second = _quotes(spark, [("X", D(2020, 1, 2, 5), 2.0, 2.0, 2.0, 2.0, 2.0, 2, 2, early),
