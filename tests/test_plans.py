@@ -62,3 +62,18 @@ def test_backfill_skips_loaded_rows_with_pruned_partitions(spark, sf001, scratch
     rows, _ = W.backfill_rows(spark, quotes, securities, spark.table(wh.fact_table), None, "2019-01-01", "2019-06-30")
     text = plan(rows)
     assert "PartitionFilters: [isnotnull(year" in text and "201901" in text and "201906" in text
+
+
+def test_landed_lines_are_split_once_per_line(spark, sf001):
+    from batchmart.sources import landing as L
+
+    landing = read_table(spark, sf001, "landing_lines")
+    physical = L.quarantine_bad_lines(landing, (L.ORDERS,))._jdf.queryExecution().executedPlan().toString()
+    assert physical.count("regexp_extract_all") == 1
+    assert "Generate explode" in physical
+
+
+def test_pair_counts_are_an_equi_join_in_the_jvm(spark, sf001):
+    text = plan(shop.basket_product_pairs(spark, sf001))
+    assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
+    assert "Python" not in text
