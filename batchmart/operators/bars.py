@@ -22,14 +22,15 @@ BAR_COLUMNS = ("ticker", "trade_date", *PRICE_COLUMNS, "volume", "request_id", "
 
 def latest_deliveries(quote_bars: DataFrame) -> DataFrame:
     """The latest-fetched delivery per (ticker, calendar day), all columns kept, plus
-    ``trade_date``. Rows tied on (ticker, date, fetched_at) are identical copies.
+    ``trade_date``. Rows tied on (ticker, date, fetched_at) are identical copies; of two
+    same-day rows from one fetch, the later timestamp is kept, so reruns agree.
 
     ``row_number() = 1`` is planned as a window group limit: each map partition keeps
     one row per (ticker, day) before the shuffle, so re-fetches collapse where they are
     read, and the columns a caller does not use are pruned down to the scan.
     """
     payload = [c for c in quote_bars.columns if c != "ticker"]
-    newest_first = Window.partitionBy("ticker", "trade_date").orderBy(F.desc("fetched_at"))
+    newest_first = Window.partitionBy("ticker", "trade_date").orderBy(F.desc("fetched_at"), F.desc("date"))
     ranked = quote_bars.withColumn("trade_date", F.to_date("date")).withColumn(
         "fetch_rank", F.row_number().over(newest_first)
     )
@@ -72,7 +73,7 @@ WITH cur AS (
          CASE WHEN isfinite(adj_close) OR isinf(adj_close) THEN adj_close END AS adj_close,
          volume, request_id, fetched_at, date
   FROM (SELECT *, CAST(date AS DATE) AS trade_date,
-               row_number() OVER (PARTITION BY ticker, CAST(date AS DATE) ORDER BY fetched_at DESC) AS rn
+               row_number() OVER (PARTITION BY ticker, CAST(date AS DATE) ORDER BY fetched_at DESC, date DESC) AS rn
         FROM quote_bars)
   WHERE rn = 1)
 """

@@ -227,3 +227,13 @@ def test_revenue_with_a_hot_order_and_hot_copies(spark, scratch):
             want[key] = want.get(key, 0) + subtotal
     got = {(r.order_date, r.product_name): r.revenue for r in shop.daily_product_revenue(spark, scratch).collect()}
     assert got == want
+
+
+def test_same_fetch_same_day_keeps_the_later_timestamp(spark):
+    # Made-up deliveries: one fetch holding two rows of the same day at different times.
+    fetched = D(2022, 1, 3)
+    quotes = _quotes(spark, [("X", D(2020, 1, 2, 16), 2.0, 2.0, 2.0, 2.0, 2.0, 2, 1, fetched),
+                             ("X", D(2020, 1, 2, 9), 1.0, 1.0, 1.0, 1.0, 1.0, 1, 1, fetched)])
+    for _ in range(3):
+        rows = B.current_bars(quotes.repartition(2)).collect()
+        assert [(r.trade_date, r.close, r.volume) for r in rows] == [(dt.date(2020, 1, 2), 2.0, 2)]
