@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchmart.llm import copies, hosts, language, quality, tokens
+from batchmart.llm import contamination, copies, hosts, language, licenses, quality, tokens
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -46,3 +46,15 @@ def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Allow or block every page by URL rules and the reputation of its host."""
     return hosts.filter_urls(spark.read.parquet(f"{sf_dir}/pages.parquet"))
+
+
+def benchmark_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Of every document the words and items that it shares with the benchmark."""
+    found = contamination.find_contamination(documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    digest = F.sha2(F.array_join("item_ids", ","), 256)
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"), digest.alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licenses that every document names or quotes."""
+    return licenses.scan_licenses(documents(spark, sf_dir))

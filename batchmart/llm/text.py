@@ -123,7 +123,7 @@ def text_of(bounds: np.ndarray, items: np.ndarray) -> np.ndarray:
 def window_minima(values: np.ndarray, width: int) -> np.ndarray:
     """For every window of ``width`` values, the position of its least one, the leftmost
     of equals. Order ignores the low bits, which hold the position."""
-    bits = np.uint64(max(1, int(len(values)).bit_length()))
+    bits = np.uint64(max(20, int(len(values)).bit_length()))
     low = (np.uint64(1) << bits) - np.uint64(1)
     least, span = (values & ~low) | np.arange(len(values), dtype=np.uint64), 1
     while 2 * span <= width:
