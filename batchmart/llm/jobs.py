@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchmart.llm import contamination, copies, hosts, language, licenses, quality, tokens
+from batchmart.llm import contamination, copies, hosts, language, licenses, near_copies, passages, quality, tokens
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -58,3 +58,14 @@ def benchmark_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
 def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Licenses that every document names or quotes."""
     return licenses.scan_licenses(documents(spark, sf_dir))
+
+
+def near_copies_of_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group of near copies that every document belongs to, and the one that stays."""
+    return near_copies.find_near_copies(documents(spark, sf_dir))
+
+
+def shared_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's text without passages that an earlier document has."""
+    cleaned = passages.remove_shared_passages(documents(spark, sf_dir))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from batchmart.session import run_folder
+
 
 def numbered(docs: DataFrame, *columns: str) -> DataFrame:
     """The given columns with a row number, which tells repeated rows apart within one pass."""
@@ -15,3 +17,11 @@ def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents, all their columns, whose doc_id (NULL included) isn't among ``ids``."""
     gone = ids.select(F.col("doc_id").alias("__gone_id")).distinct()
     return docs.join(gone, docs["doc_id"].eqNullSafe(gone["__gone_id"]), "left_anti")
+
+
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """The frame written as Parquet to the shared folder and read again, for large results
+    that several steps use: it cuts lineage like a checkpoint and is compressed."""
+    folder = run_folder(frame.sparkSession, name)
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.parquet(folder)
