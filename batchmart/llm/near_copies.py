@@ -12,8 +12,10 @@ as a whole, and one without words has an empty set and no near copy.
 4. In each bucket every class is compared with one other first, and the most promising
    pair of each is checked on the full sets. That joins most near copies by few pairs.
 5. Classes of a bucket that are still apart are then all compared by their packed bits,
-   within the join's condition, and pairs that may reach the threshold are checked on
-   the full sets. No cap applies, so a group needs no member that resembles all others.
+   within the join's condition. There, a map with one bit per hashed shingle also rules
+   pairs out for certain: sets differ in at least as many shingles as their maps in bits.
+   The rest is checked on the full sets. No cap applies, so a group needs no member that
+   resembles all others.
 6. Links become groups by connected components.
 
 The estimate leaves out pairs more than three and a half standard errors below the
@@ -42,6 +44,7 @@ HASHES, BITS = 256, 4
 BANDS, BAND = 32, 4
 LIKELY = 0.65
 COLUMNS_AT_ONCE = 512
+MAP_BITS = 4096
 
 _random = np.random.Generator(np.random.PCG64(11))
 _FACTORS = _random.integers(0, 1 << 32, (HASHES, 1), dtype=np.uint32) | np.uint32(1)
@@ -128,18 +131,32 @@ def alike(one: str, other: str) -> Column:
     return ((1 - differ / HASHES) - chance) / (1 - chance)
 
 
+def bit_map(shingles: np.ndarray) -> np.ndarray:
+    """A bit for every value that the shingles' leading bits take."""
+    bits = np.zeros(MAP_BITS, np.uint8)
+    bits[(shingles >> np.uint64(64 - MAP_BITS.bit_length() + 1)).astype(np.int64)] = 1
+    return np.packbits(bits).view(np.int64)
+
+
+def differing_bits(one: str, other: str) -> Column:
+    counts = F.zip_with(one, other, lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    return F.aggregate(counts, F.lit(0), lambda total, count: total + count)
+
+
 def full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """class and shingles of the wanted documents (doc_id, class), written once."""
+    """class, shingles and map of the wanted documents (doc_id, class), written once."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_chunks(batches):
             found = list(shingle_sets(data, offsets))
             right = np.flatnonzero([class_of(s) == c for s, c in zip(found, rows.column("class").to_pylist())])
-            yield pa.RecordBatch.from_arrays([rows.column("class").take(pa.array(right)), pa.array([found[k].view(np.int64) for k in right], pa.list_(pa.int64()))], ["class", "shingles"])
+            longs = pa.list_(pa.int64())
+            columns = [[found[k].view(np.int64) for k in right], [bit_map(found[k]) for k in right]]
+            yield pa.RecordBatch.from_arrays([rows.column("class").take(pa.array(right, pa.int64())), *(pa.array(c, longs) for c in columns)], ["class", "shingles", "map"])
 
     wanted = wanted.select(F.col("doc_id").alias("wanted_id"), "class")
     texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted_id"))).select("text", "class")
-    return texts.mapInArrow(sets, "class long, shingles array<long>").checkpoint()
+    return texts.mapInArrow(sets, "class long, shingles array<long>, map array<long>").checkpoint()
 
 
 def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -150,6 +167,26 @@ def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").where(reaches).select("a", "b")
 
 
+def still_apart(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of classes from one bucket, but different components, that may be linked.
+
+    ``members`` has bucket, main (the bucket's largest component), class, component,
+    n_shingles, bits and map. Of every pair at least one is outside the main component.
+    """
+    names = ("class", "component", "n_shingles", "bits", "map")
+    outside = members.where("component <> main").select(F.col("bucket").alias("a_bucket"), *(F.col(name).alias(f"a_{name}") for name in names))
+    both = F.col("n_shingles") + F.col("a_n_shingles")
+    condition = (
+        (F.col("a_bucket") == F.col("bucket"))
+        & (F.col("a_component") != F.col("component"))
+        & ((F.col("component") == F.col("main")) | (F.col("a_class") < F.col("class")))
+        & (100 * F.least("n_shingles", "a_n_shingles") >= ALIKE * F.greatest("n_shingles", "a_n_shingles"))
+        & (alike("a_bits", "bits") >= LIKELY)
+        & ((100 + ALIKE) * differing_bits("a_map", "map") <= (100 - ALIKE) * both)
+    )
+    return outside.join(members, condition).select(F.col("a_class").alias("a"), F.col("class").alias("b"))
+
+
 def find_near_copies(docs: DataFrame) -> DataFrame:
     """Per document: doc_id, n_shingles, component_id (smallest doc_id of its group), kept."""
     ensure_checkpoint_dir(docs.sparkSession)
@@ -168,20 +205,17 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
     best = tried.withColumn("alike", alike("bits", "hub_bits")).where(F.col("alike") >= LIKELY).groupBy(F.col("class").alias("a")).agg(F.max_by("hub", "alike").alias("b"))
     first = linked(best, sets).checkpoint()
 
-    grouped = traits.join(components(first).withColumnRenamed("node", "class"), "class", "left").withColumn("component", F.coalesce("component", "class"))
-    apart = members.select("bucket", "class").join(grouped, "class").checkpoint()
-    sizes = apart.groupBy("bucket", "component").count()
-    mixed_buckets = sizes.groupBy("bucket").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    apart = apart.join(mixed_buckets.select("bucket", "main").checkpoint(), "bucket").checkpoint()
-    left = apart.where("component <> main").select("bucket", *(F.col(name).alias(f"a_{name}") for name in ("class", "component", "n_shingles", "bits")))
-    sizes_fit = (100 * F.least("n_shingles", "a_n_shingles") >= ALIKE * F.greatest("n_shingles", "a_n_shingles"))
-    once = (F.col("component") == F.col("main")) | (F.col("a_class") < F.col("class"))
-    condition = (left["bucket"] == apart["bucket"]) & (F.col("a_component") != F.col("component")) & once & sizes_fit & (alike("a_bits", "bits") >= LIKELY)
-    rest = left.join(apart, condition).select(F.col("a_class").alias("a"), F.col("class").alias("b")).distinct()
+    groups = components(first).withColumnRenamed("node", "class")
+    apart = members.select("bucket", "class").join(groups, "class", "left").withColumn("component", F.coalesce("component", "class")).checkpoint()
+    parts = apart.groupBy("bucket", "component").count()
+    parts = parts.groupBy("bucket").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
+    known = traits.join(sets.select("class", "map"), "class").select("class", "n_shingles", "bits", "map")
+    apart = apart.join(parts.select("bucket", "main").checkpoint(), "bucket").join(known, "class").checkpoint()
+    rest = still_apart(apart).distinct()
     links = first.union(linked(rest, sets)).checkpoint()
 
-    groups = signed.select("row", "doc_id", "n_shingles", "class").join(components(links).withColumnRenamed("node", "class"), "class", "left")
-    groups = groups.withColumn("component", F.coalesce("component", "class")).drop("class").checkpoint()
+    named = signed.select("row", "doc_id", "n_shingles", "class").join(components(links).withColumnRenamed("node", "class"), "class", "left")
+    groups = named.withColumn("component", F.coalesce("component", "class")).drop("class").checkpoint()
     keep = groups.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("keep"))
     return groups.join(keep.checkpoint(), "component").select(
         "doc_id", "n_shingles", F.col("keep.doc_id").alias("component_id"), (F.col("row") == F.col("keep.row")).alias("kept")
