@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchmart.llm import contamination, copies, hosts, language, licenses, near_copies, passages, quality, tokens
+from batchmart.llm import contamination, copies, hosts, language, licenses, near_copies, passages, quality, substrings, tokens
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -69,3 +69,9 @@ def shared_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's text without passages that an earlier document has."""
     cleaned = passages.remove_shared_passages(documents(spark, sf_dir))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's bytes without strings that occur earlier in the corpus."""
+    cleaned = substrings.remove_repeated_strings(documents(spark, sf_dir))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

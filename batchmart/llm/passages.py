@@ -17,8 +17,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from batchmart.llm import repeats
+from batchmart.llm.rows import stored
 from batchmart.llm.text import WHITE_SPACE, Prefixes, text_chunks, word_hashes, words
 
 WINDOW = 13
@@ -30,6 +32,24 @@ def cut(data: np.ndarray, offsets: np.ndarray) -> tuple[Prefixes, np.ndarray]:
     return Prefixes(word_hashes(data, starts, ends)), bounds
 
 
+def edges(texts: DataFrame, window: int) -> DataFrame:
+    """doc_id, text_key, start and window (hash) of the edges of the paths at ``places``."""
+
+    def open_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in text_chunks(batches):
+            sums, bounds = cut(data, offsets)
+            places = rows.column("places")
+            texts = np.repeat(np.arange(len(rows)), places.value_lengths().to_numpy())
+            which, starts = repeats.windows_at(places.flatten().to_numpy())
+            begins, owners = bounds[texts[which]] + starts, pa.array(texts[which])
+            yield pa.RecordBatch.from_arrays(
+                [*(rows.column(name).take(owners) for name in repeats.OWNER), pa.array(starts), pa.array(sums.spans(begins, begins + window).view(np.int64))],
+                [*repeats.OWNER, "start", "window"],
+            )
+
+    return texts.mapInArrow(open_up, f"doc_id {repeats.id_type(texts)}, text_key long, start long, window long")
+
+
 def remove_shared_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Per document: doc_id, n_words, n_removed and kept, the other words joined by a space."""
 
@@ -49,5 +69,8 @@ def remove_shared_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             )
 
     unit = repeats.Unit(cut, window, min(GRAM, window))
-    marked = repeats.with_lists(docs, repeats.repeated_stretches(docs, unit, within=False))
-    return marked.mapInArrow(remove, f"doc_id {repeats.id_type(docs)}, n_words long, n_removed long, kept string")
+    whole, branching = repeats.repeated_runs(docs, unit, within=False)
+    places = branching.groupBy(*repeats.OWNER).agg(F.collect_set("place").alias("places"))
+    opened = stored(edges(repeats.with_lists(docs, places).where("places IS NOT NULL"), window), "branching-edges")
+    marks = repeats.collected(whole.union(repeats.later_windows(opened, window, within=False)))
+    return repeats.with_lists(docs, marks).mapInArrow(remove, f"doc_id {repeats.id_type(docs)}, n_words long, n_removed long, kept string")

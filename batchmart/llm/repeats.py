@@ -86,25 +86,6 @@ def runs(docs: DataFrame, unit: Unit) -> DataFrame:
     return keyed(docs).mapInArrow(cut, f"doc_id {id_type(docs)}, text_key long, place long, gram long, content long, spread long")
 
 
-def window_hashes(texts: DataFrame, unit: Unit) -> DataFrame:
-    """doc_id, text_key, start and window (hash) of the windows in the runs at ``places``."""
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in text_chunks(batches):
-            sums, bounds = unit.cut(data, offsets)
-            places = rows.column("places")
-            texts, place = np.repeat(np.arange(len(rows)), places.value_lengths().to_numpy()), places.flatten().to_numpy()
-            counts = place & ((1 << COUNT_BITS) - 1)
-            texts, starts = np.repeat(texts, counts), np.repeat((place >> COUNT_BITS) - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-            begins = bounds[texts] + starts
-            yield pa.RecordBatch.from_arrays(
-                [*(rows.column(name).take(pa.array(texts)) for name in OWNER), pa.array(starts), pa.array(sums.spans(begins, begins + unit.window).view(np.int64))],
-                [*OWNER, "start", "window"],
-            )
-
-    return texts.mapInArrow(cut, f"doc_id {id_type(texts)}, text_key long, start long, window long")
-
-
 def with_lists(docs: DataFrame, lists: DataFrame) -> DataFrame:
     """The documents as (doc_id, text_key, text) with the lists of those that have some."""
     lists = lists.withColumnRenamed("doc_id", "list_id").withColumnRenamed("text_key", "list_key")
@@ -112,33 +93,46 @@ def with_lists(docs: DataFrame, lists: DataFrame) -> DataFrame:
     return own.join(lists, own["doc_id"].eqNullSafe(lists["list_id"]) & (own["text_key"] == lists["list_key"]), "left").drop("list_id", "list_key")
 
 
-def repeated_stretches(docs: DataFrame, unit: Unit, within: bool) -> DataFrame:
-    """doc_id, text_key, starts and stops: the stretches of each document, in items, whose
-    windows start earlier. Earlier means in a document with a smaller id, or, if
-    ``within``, also further to the front of the same document."""
+def repeated_runs(docs: DataFrame, unit: Unit, within: bool) -> tuple[DataFrame, DataFrame]:
+    """Stretches (doc_id, text_key, start, stop) that an earlier owner has as a whole, and
+    the runs (doc_id, text_key, place, gram, runs) whose windows must be compared singly,
+    with the number of different runs around their gram. Earlier means in a document with
+    a smaller id, or, if ``within``, also further to the front of the same document."""
     met = Window.partitionBy("gram", F.when(F.col("spread") == 1, 0).otherwise(F.col("spread")))
     repeated = runs(docs, unit).withColumn("met", F.count("*").over(met)).where("spread <> 0 OR met > 1")
     repeated = stored(repeated.select(*OWNER, "place", "gram", "content"), "repeated-runs")
 
-    # Of equal runs all but the first owner's repeat every window.
-    owner = lambda at: F.struct(*OWNER, at) if within else F.struct("doc_id")
-    firsts = repeated.groupBy("gram", "content").agg(F.min(owner("place")).alias("first")).checkpoint()
-    placed = repeated.join(firsts, ["gram", "content"]).withColumn("later", owner("place") != F.col("first"))
+    firsts = repeated.groupBy("gram", "content").agg(F.min(owner("place", within)).alias("first")).checkpoint()
+    placed = repeated.join(firsts, ["gram", "content"]).withColumn("later", owner("place", within) != F.col("first"))
     start = F.shiftright("place", COUNT_BITS)
     stop = start + F.col("place").bitwiseAND((1 << COUNT_BITS) - 1) + (unit.window - 1)
-    whole = placed.where("later").select(*OWNER, start.alias("start"), stop.alias("stop"))
+    branching = firsts.groupBy("gram").agg(F.count("*").alias("runs")).where("runs > 1")
+    return placed.where("later").select(*OWNER, start.alias("start"), stop.alias("stop")), placed.where("NOT later").join(branching, "gram").select(*OWNER, "place", "gram", "runs")
+
 
-    # Different runs around one gram may share some windows: compare those of first owners.
-    branching = firsts.groupBy("gram").count().where("count > 1").select("gram")
-    places = placed.where("NOT later").join(branching, "gram").groupBy(*OWNER).agg(F.collect_set("place").alias("places"))
-    windows = stored(window_hashes(with_lists(docs, places).where("places IS NOT NULL"), unit), "branching-windows")
-    sources = windows.groupBy("window").agg(F.min(owner("start")).alias("first"), F.count("*").alias("uses")).where("uses > 1").drop("uses")
-    single = windows.join(sources, "window").where(owner("start") != F.col("first")).select(*OWNER, "start", (F.col("start") + unit.window).alias("stop"))
+def owner(at: str, within: bool):
+    return F.struct(*OWNER, at) if within else F.struct("doc_id")
 
-    marks = whole.union(single).groupBy(*OWNER).agg(F.collect_list(F.struct("start", "stop")).alias("marks"))
+
+def later_windows(windows: DataFrame, size: int, within: bool) -> DataFrame:
+    """Stretches of the windows (doc_id, text_key, start, window) that have an earlier owner."""
+    sources = windows.groupBy("window").agg(F.min(owner("start", within)).alias("first"), F.count("*").alias("uses")).where("uses > 1").drop("uses")
+    return windows.join(sources, "window").where(owner("start", within) != F.col("first")).select(*OWNER, "start", (F.col("start") + size).alias("stop"))
+
+
+def collected(stretches: DataFrame) -> DataFrame:
+    """doc_id, text_key, starts and stops: all stretches of a document in one row."""
+    marks = stretches.groupBy(*OWNER).agg(F.collect_list(F.struct("start", "stop")).alias("marks"))
     return marks.select(*OWNER, F.col("marks.start").alias("starts"), F.col("marks.stop").alias("stops"))
 
 
+def windows_at(place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For places of runs, the run and the start of each of their windows."""
+    counts = place & ((1 << COUNT_BITS) - 1)
+    which = np.repeat(np.arange(len(place)), counts)
+    return which, np.repeat((place >> COUNT_BITS) - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+
+
 def marked(rows: pa.RecordBatch, bounds: np.ndarray) -> np.ndarray:
     """Which items of a chunk lie in one of its texts' stretches."""
     starts, stops = (rows.column(name) for name in ("starts", "stops"))

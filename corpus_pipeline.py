@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from batchmart.llm import copies, quality, tokens
+from batchmart.llm import contamination, copies, near_copies, quality, tokens
 from batchmart.session import run_folder
 
 
@@ -24,6 +24,16 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return copies.drop_copies(docs)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group of near copies."""
+    return near_copies.drop_near_copies(docs)
+
+
+def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Leave out documents that share a passage with the benchmark."""
+    return contamination.drop_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+
+
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add the token ids that a training loader reads."""
     return tokens.tokenize(docs)
@@ -32,6 +42,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 STAGES = [
     ("quality", keep_good_quality),
     ("exact_copies", drop_exact_copies),
+    ("near_copies", drop_near_copies),
+    ("contamination", drop_contaminated),
     ("tokens", tokenize),
 ]
 
