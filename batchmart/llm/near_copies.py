@@ -9,8 +9,9 @@ as a whole, and one without words has an empty set and no near copy.
    classes at the threshold share one except in a few cases of a million.
 3. Only the low ``BITS`` bits of the minima are kept, packed in longs. Counting equal
    ones, corrected for chance, estimates how alike two classes are.
-4. In each bucket every class is compared with one other first, and the most promising
-   pair of each is checked on the full sets. That joins most near copies by few pairs.
+4. In each bucket every class is compared with one other first, the one that meets most
+   classes in its buckets, and the most promising pair of each class is checked on the
+   full sets. That joins most near copies by few pairs.
 5. Classes of a bucket that are still apart are then all compared by their packed bits,
    within the join's condition. There, a map with one bit per hashed shingle also rules
    pairs out for certain: sets differ in at least as many shingles as their maps in bits.
@@ -194,8 +195,12 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
     # Equal sets have equal bits, so any row can speak for its class.
     classes = signed.where("n_shingles > 0").groupBy("class").agg(F.min_by(F.struct("doc_id", "n_shingles", "bits", "buckets"), "row").alias("one")).select("class", "one.*")
     spread = classes.select("class", F.explode("buckets").alias("bucket"))
-    shared = spread.groupBy("bucket").agg(F.count("*").alias("classes"), F.min("class").alias("hub")).where("classes > 1").select("bucket", "hub").checkpoint()
-    members = spread.join(shared, "bucket").checkpoint()
+    shared = spread.groupBy("bucket").agg(F.count("*").alias("classes")).where("classes > 1").checkpoint()
+    crowded = spread.join(shared, "bucket").checkpoint()
+    # A class that meets many others is close to what its near copies have in common.
+    met = crowded.join(crowded.groupBy("class").agg(F.sum("classes").alias("met")).checkpoint(), "class")
+    hub = met.groupBy("bucket").agg(F.max_by("class", F.struct("met", "class")).alias("hub")).checkpoint()
+    members = crowded.select("bucket", "class").join(hub, "bucket").checkpoint()
     near = members.select("class").distinct()
     traits = classes.join(near, "class").select("class", "doc_id", "n_shingles", "bits").checkpoint()
     sets = full_sets(docs, traits)
