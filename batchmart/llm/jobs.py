@@ -27,8 +27,8 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the decoded bytes."""
-    coded = tokens.detokenize(tokens.tokenize(documents(spark, sf_dir).select("doc_id", "text")))
-    return coded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    coded = tokens.round_trip(documents(spark, sf_dir))
+    return coded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

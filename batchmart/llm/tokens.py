@@ -25,11 +25,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from batchmart.llm.text import text_chunks
+
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
 LEAF_CHARACTERS = 2048
@@ -136,3 +139,19 @@ def tokenize(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
 def detokenize(tokenized: DataFrame, rank_file: str | None = None) -> DataFrame:
     """The rows with decoded, the UTF-8 bytes of token_ids."""
     return tokenized.withColumn("decoded", decoded(F.col("token_ids"), read_ranks(rank_file or default_rank_file())))
+
+
+def round_trip(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
+    """Per document: doc_id, token_ids and decoded, coded both ways in one pass over small
+    chunks, to verify a vocabulary on a whole corpus."""
+    ranks = read_ranks(rank_file or default_rank_file())
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = encoding(ranks)
+        for rows, data, offsets in text_chunks(batches):
+            ids = [encode_text(bpe, data[a:b].tobytes().decode()) for a, b in zip(offsets[:-1], offsets[1:])]
+            columns = [[np.array(i, "<u4").tobytes() for i in ids], [decode_ids(bpe, i) for i in ids]]
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), *(pa.array(c, pa.binary()) for c in columns)], ["doc_id", "token_ids", "decoded"])
+
+    ids = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(code, f"doc_id {ids}, token_ids binary, decoded binary")

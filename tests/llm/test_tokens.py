@@ -10,8 +10,10 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark):
     texts = odd_texts() + ["x" * 5000 + " y", "word  " * 900, "\n \t" * 1500, "'s 12,5 " * 600, "日本語" * 1000, "a\x85b\x1cc" * 900]
     bpe = tokens.encoding(tokens.read_ranks(tokens.default_rank_file()))
     coded = by_id(tokens.detokenize(tokens.tokenize(table(spark, texts))))
+    both_ways = by_id(tokens.round_trip(table(spark, texts)))
     for number, text in enumerate(texts):
         row = coded[number]
+        assert (both_ways[number].token_ids, both_ways[number].decoded) == (row.token_ids, row.decoded)
         assert np.frombuffer(row.token_ids, "<u4").tolist() == bpe.encode_ordinary(text or "")
         assert (row.n_tokens, bytes(row.decoded)) == (len(row.token_ids) // 4, (text or "").encode())
 
