@@ -29,7 +29,8 @@ def daily_product_revenue(spark: SparkSession, data_dir: str, output: str | None
     result = retail.sort_daily_product_revenue(retail.daily_product_revenue(orders, items, products))
     path = output or run_folder(spark, "daily_product_revenue")
     write_csv(result, path, num_files=num_files, sort_keys=retail.daily_product_revenue_order())
-    return read_csv(spark, path, DAILY_PRODUCT_REVENUE)
+    # Spark reads larger files first, so the order of the files alone doesn't hold.
+    return retail.sort_daily_product_revenue(read_csv(spark, path, DAILY_PRODUCT_REVENUE))
 
 
 def daily_product_revenue_sized(spark: SparkSession, data_dir: str, output: str | None = None,
@@ -48,7 +49,8 @@ def daily_product_revenue_sized(spark: SparkSession, data_dir: str, output: str
         result = result.checkpoint(eager=True)
         num_files = max(1, -(-result.count() // rows_per_file))
     write_csv(result, path, num_files=num_files, sort_keys=retail.daily_product_revenue_order())
-    return read_csv(spark, path, DAILY_PRODUCT_REVENUE)
+    # Spark reads larger files first, so the order of the files alone doesn't hold.
+    return retail.sort_daily_product_revenue(read_csv(spark, path, DAILY_PRODUCT_REVENUE))
 
 
 def daily_product_revenue_table(spark: SparkSession, data_dir: str, target: str | None = None,

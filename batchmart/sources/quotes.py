@@ -9,7 +9,7 @@ task can be retried after a lost executor.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -21,29 +21,41 @@ from batchmart.schemas import QUOTE_BARS
 # possibly empty or with fewer columns when the provider has no data).
 Fetch = Callable[[dict], pd.DataFrame]
 
+# Column names that quote services commonly use in their history downloads.
+PROVIDER_COLUMNS = {
+    "Date": "date", "Open": "open", "High": "high", "Low": "low", "Close": "close",
+    "Adj Close": "adj_close", "Volume": "volume",
+}
 
-def _reply_frame(reply: pd.DataFrame | None, request: dict) -> pd.DataFrame:
+
+def _reply_frame(reply: pd.DataFrame | None, request: dict, columns: Mapping[str, str]) -> pd.DataFrame:
     names = QUOTE_BARS.fieldNames()
-    if reply is None or len(reply) == 0 or not {"date", "close"}.issubset(reply.columns):
+    if reply is None or len(reply) == 0 or len(reply.columns) <= 1:
         return pd.DataFrame({n: pd.Series([], dtype="object") for n in names})
-    out = reply.copy()
+    out = reply.rename(columns=dict(columns))
+    missing = sorted({"date", "close"} - set(out.columns))
+    if missing:
+        raise ValueError(f"provider reply for request {request.get('request_id')} lacks {missing}; it has {list(reply.columns)}")
     for n in names:
         if n not in out.columns:
             out[n] = request.get(n)
     return out[names]
 
 
-def fetch_price_history(requests: DataFrame, fetch: Fetch, max_concurrent: int = 10) -> DataFrame:
+def fetch_price_history(requests: DataFrame, fetch: Fetch, max_concurrent: int = 10,
+                        columns: Mapping[str, str] = PROVIDER_COLUMNS) -> DataFrame:
     """Provider replies for every request, as a typed table with QUOTE_BARS columns.
 
-    An empty or one-column reply yields no rows for that request; a fetch error fails the
+    ``columns`` maps the provider's column names to those of QUOTE_BARS. An empty or
+    one-column reply yields no rows for that request; a reply without date or close is an
+    error. A fetch error fails the
     task (and, after Spark's retries, the job) instead of silently losing a window. NaN
     prices in a reply arrive as NULL (Arrow carries pandas NaN as a missing value).
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for request in batch.to_dict("records"):
-                frame = _reply_frame(fetch(request), request)
+                frame = _reply_frame(fetch(request), request, columns)
                 if len(frame):
                     yield frame
 
