@@ -161,15 +161,15 @@ def full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose full sets reach the threshold."""
+    """The pairs of classes a and b, with all their columns, whose full sets reach the threshold."""
     side = lambda name: sets.select(F.col("class").alias(name), F.col("shingles").alias(f"{name}_set"))
     both = F.size(F.array_intersect("a_set", "b_set"))
     reaches = 100 * both >= ALIKE * (F.size("a_set") + F.size("b_set") - both)
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(reaches).select("a", "b")
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(reaches).select(*pairs.columns)
 
 
 def still_apart(members: DataFrame) -> DataFrame:
-    """Pairs (a, b) of classes from one bucket, but different components, that may be linked.
+    """Pairs of classes a and b from one bucket that may link their components, from and to.
 
     ``members`` has bucket, main (the bucket's largest component), class, component,
     n_shingles, bits and map. Of every pair at least one is outside the main component.
@@ -185,7 +185,8 @@ def still_apart(members: DataFrame) -> DataFrame:
         & (alike("a_bits", "bits") >= LIKELY)
         & ((100 + ALIKE) * differing_bits("a_map", "map") <= (100 - ALIKE) * both)
     )
-    return outside.join(members, condition).select(F.col("a_class").alias("a"), F.col("class").alias("b"))
+    names = {"a": "a_class", "b": "class", "from": "a_component", "to": "component"}
+    return outside.join(members, condition).select(*(F.col(column).alias(name) for name, column in names.items()))
 
 
 def find_near_copies(docs: DataFrame) -> DataFrame:
@@ -210,19 +211,20 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
     best = tried.withColumn("alike", alike("bits", "hub_bits")).where(F.col("alike") >= LIKELY).groupBy(F.col("class").alias("a")).agg(F.max_by("hub", "alike").alias("b"))
     first = linked(best, sets).checkpoint()
 
-    groups = components(first).withColumnRenamed("node", "class")
-    apart = members.select("bucket", "class").join(groups, "class", "left").withColumn("component", F.coalesce("component", "class")).checkpoint()
+    joined = components(first).withColumnRenamed("node", "class")
+    apart = members.select("bucket", "class").join(joined, "class", "left").withColumn("component", F.coalesce("component", "class")).checkpoint()
     parts = apart.groupBy("bucket", "component").count()
     parts = parts.groupBy("bucket").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
     known = traits.join(sets.select("class", "map"), "class").select("class", "n_shingles", "bits", "map")
     apart = apart.join(parts.select("bucket", "main").checkpoint(), "bucket").join(known, "class").checkpoint()
-    rest = still_apart(apart).distinct()
-    links = first.union(linked(rest, sets)).checkpoint()
+    late = linked(still_apart(apart).distinct(), sets)
+    # The late links join whole components, a much smaller graph than that of all links.
+    merged = components(late.select(F.col("from").alias("a"), F.col("to").alias("b"))).select(F.col("node").alias("component"), F.col("component").alias("whole"))
 
-    named = signed.select("row", "doc_id", "n_shingles", "class").join(components(links).withColumnRenamed("node", "class"), "class", "left")
-    groups = named.withColumn("component", F.coalesce("component", "class")).drop("class").checkpoint()
+    named = signed.select("row", "doc_id", "n_shingles", "class").join(joined, "class", "left").withColumn("component", F.coalesce("component", "class"))
+    groups = named.join(merged, "component", "left").select("row", "doc_id", "n_shingles", F.coalesce("whole", "component").alias("component")).checkpoint()
     keep = groups.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("keep"))
-    return groups.join(keep.checkpoint(), "component").select(
+    return groups.join(keep, "component").select(
         "doc_id", "n_shingles", F.col("keep.doc_id").alias("component_id"), (F.col("row") == F.col("keep.row")).alias("kept")
     )
 
