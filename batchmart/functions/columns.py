@@ -61,8 +61,3 @@ def date_key_int(d: str | Column) -> Column:
 def date_key_text(d: str | Column) -> Column:
     """Text 'yyyyMMdd' key of a date or timestamp."""
     return F.date_format(col(d), "yyyyMMdd")
-
-
-def month_index(yr: str | Column, mo: str | Column, base_year: int = 2019) -> Column:
-    """Months since January of ``base_year``."""
-    return (col(yr) - F.lit(base_year)) * 12 + (col(mo) - 1)

@@ -49,9 +49,9 @@ def monthly_units(orders: DataFrame, items: DataFrame, products: DataFrame) -> D
 
 
 def product_demand_forecast(orders: DataFrame, items: DataFrame, products: DataFrame,
-                            as_of: str | None = None, history: int = 12) -> DataFrame:
+                            as_of: str | None = None) -> DataFrame:
     """Units per product forecast for the month after ``as_of`` (default: the latest month
-    with sales), from a least-squares trend over the last ``history`` months.
+    with sales), from a least-squares trend over its whole history.
 
     Months without sales count as 0 from the product's first sale on. The trend is fitted
     per product with ``regr_slope``/``regr_intercept``; products with fewer than 3 months
@@ -71,7 +71,7 @@ def product_demand_forecast(orders: DataFrame, items: DataFrame, products: DataF
     spans = seen.groupBy("product_id").agg(F.min("m").alias("first_m"))
     months = spans.select(
         "product_id",
-        F.explode(F.sequence(F.greatest("first_m", F.lit(last - history + 1)), F.lit(last))).alias("m"),
+        F.explode(F.sequence("first_m", F.lit(last))).alias("m"),
     )
     filled = months.join(seen, ["product_id", "m"], "left").withColumn("units", F.coalesce("units", F.lit(0)))
     xy = filled.select("product_id", F.col("m").cast("double").alias("x"), F.col("units").cast("double").alias("y"))
@@ -93,20 +93,21 @@ def product_demand_forecast(orders: DataFrame, items: DataFrame, products: DataF
     )
 
 
-def monthly_volatility(bars: DataFrame, min_days: int = 5) -> DataFrame:
-    """Standard deviation of daily returns per (ticker, month index) with enough returns."""
+def monthly_volatility(bars: DataFrame) -> DataFrame:
+    """Standard deviation and number of daily returns per (ticker, month index) with at
+    least two returns."""
     rets = daily_returns(bars).where(F.col("ret").isNotNull())
     return (
         rets.groupBy("ticker", _month_index("trade_date").alias("m"))
-        .agg(F.stddev_samp("ret").alias("vol"), F.count(F.lit(1)).alias("days"))
-        .where((F.col("days") >= min_days) & F.col("vol").isNotNull())
+        .agg(F.stddev_samp("ret").alias("vol"), F.count(F.lit(1)).cast("double").alias("days"))
+        .where(F.col("vol").isNotNull())
     )
 
 
 def _vol_features(vol: DataFrame) -> DataFrame:
     w = Window.partitionBy("ticker").orderBy("m")
     return vol.select(
-        "ticker", "m", "vol",
+        "ticker", "m", "vol", "days",
         F.avg("vol").over(w.rowsBetween(-2, 0)).alias("vol_3m"),
         F.avg("vol").over(w.rowsBetween(-11, 0)).alias("vol_12m"),
         F.lead("vol").over(w).alias("next_vol"),
@@ -118,8 +119,9 @@ def volatility_forecast(bars: DataFrame, as_of: str | None = None) -> DataFrame:
     """Next month's volatility (std. dev. of daily returns) of each security.
 
     A pooled linear model ``next = a + b·vol + c·vol_3m + d·vol_12m`` is fitted on every
-    ticker-month up to ``as_of`` whose next month is known, then applied to each ticker's
-    latest month up to ``as_of``.
+    ticker-month up to ``as_of`` whose next month is known, each weighted by its number of
+    returns. It is applied to the last month of the data, the same for every ticker. A
+    ticker with fewer than two returns in that month gets a NULL forecast and a reason.
     """
     ensure_checkpoint_dir(bars.sparkSession)
     vol = monthly_volatility(bars)
@@ -128,38 +130,49 @@ def volatility_forecast(bars: DataFrame, as_of: str | None = None) -> DataFrame:
     # One row per ticker-month: written once so the regression's passes and the scoring
     # read it instead of recomputing the bars behind it.
     feats = _vol_features(vol).checkpoint(eager=True)
-    assembler = VectorAssembler(inputCols=["vol", "vol_3m", "vol_12m"], outputCol="features")
+    last = feats.agg(F.max("m")).first()[0]
+    latest = feats.where(F.col("m") == F.lit(last))
     train = feats.where(F.col("next_vol").isNotNull() & (F.col("next_m") == F.col("m") + 1))
-    model = Pipeline(stages=[
-        assembler, LinearRegression(featuresCol="features", labelCol="next_vol", regParam=0.0),
-    ]).fit(train)
-    latest = feats.withColumn("last_m", F.max("m").over(Window.partitionBy("ticker"))).where(F.col("m") == F.col("last_m"))
-    scored = model.transform(latest)
-    return scored.select(
+    if train.isEmpty():
+        scored = latest.withColumn("prediction", F.lit(None).cast("double"))
+    else:
+        scored = Pipeline(stages=[
+            VectorAssembler(inputCols=["vol", "vol_3m", "vol_12m"], outputCol="features"),
+            LinearRegression(featuresCol="features", labelCol="next_vol", weightCol="days", regParam=0.0),
+        ]).fit(train).transform(latest)
+    tickers = bars.select("ticker").where(F.col("ticker").isNotNull()).distinct()
+    return tickers.join(scored.select("ticker", "vol", "prediction"), "ticker", "left").select(
         "ticker",
-        _month_start(F.col("m") + 1).alias("forecast_month"),
+        _month_start(F.lit(last).cast("int") + 1).alias("forecast_month"),
         F.col("vol").alias("last_vol"),
-        F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_vol"),
+        F.when(F.col("prediction") < 0, 0.0).otherwise(F.col("prediction")).alias("predicted_vol"),
+        F.when(F.col("vol").isNull(), "fewer than 2 returns in the last month")
+        .when(F.col("prediction").isNull(), "no two months in a row to learn from").alias("reason"),
     )
 
 
-def ticker_clusters(bars: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
+def ticker_clusters(bars: DataFrame, k: int = 4, seed: int = 7, min_returns: int = 20) -> DataFrame:
     """k-means clusters of securities on mean daily return and daily volatility
-    (standardised), one row per ticker with at least 20 returns."""
-    rets = daily_returns(bars).where(F.col("ret").isNotNull())
-    profile = rets.groupBy("ticker").agg(
-        F.avg("ret").alias("mean_return"), F.stddev_samp("ret").alias("volatility"),
-        F.count(F.lit(1)).alias("returns"),
-    ).where((F.col("returns") >= 20) & F.col("volatility").isNotNull())
+    (standardised), one row per ticker. Tickers with fewer than ``min_returns`` returns
+    would blur the clusters; they come back with a NULL cluster and a reason."""
+    returns = daily_returns(bars).where(F.col("ticker").isNotNull())
+    profile = returns.groupBy("ticker").agg(
+        F.avg("ret").alias("mean_return"), F.stddev_samp("ret").alias("volatility"), F.count("ret").alias("returns"),
+    )
     # One row per ticker: written once so the count, the scaler, every k-means pass and
     # the assignment read it instead of recomputing the bars behind it.
     ensure_checkpoint_dir(bars.sparkSession)
     profile = profile.checkpoint(eager=True)
-    n_tickers = profile.count()
-    pipeline = Pipeline(stages=[
+    enough = (F.col("returns") >= min_returns) & F.col("volatility").isNotNull()
+    known = profile.where(enough)
+    columns = ("ticker", "cluster", "mean_return", "volatility", "returns", "reason")
+    thin = profile.where(~enough).withColumns({"cluster": F.lit(None).cast("int"), "reason": F.lit(f"fewer than {min_returns} returns")})
+    n_tickers = known.count()
+    if n_tickers == 0:
+        return thin.select(*columns)
+    model = Pipeline(stages=[
         VectorAssembler(inputCols=["mean_return", "volatility"], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-        KMeans(k=max(1, min(k, n_tickers)), seed=seed, featuresCol="features", predictionCol="cluster"),
-    ])
-    model = pipeline.fit(profile)
-    return model.transform(profile).select("ticker", "cluster", "mean_return", "volatility", "returns")
+        KMeans(k=min(k, n_tickers), seed=seed, featuresCol="features", predictionCol="cluster"),
+    ]).fit(known)
+    return model.transform(known).withColumn("reason", F.lit(None).cast("string")).select(*columns).unionByName(thin.select(*columns))

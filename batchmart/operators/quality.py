@@ -7,8 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchmart.functions.sizing import broadcast_if_bounded
-from batchmart.operators.retail import distinct_items, distinct_orders
+from batchmart.operators.retail import distinct_items, distinct_orders, order_dates
 
 
 def _duplicate_ids(df: DataFrame, id_col: str, table_name: str) -> DataFrame:
@@ -42,10 +41,14 @@ FROM (SELECT order_item_id, count(*) AS n FROM order_items
 
 
 def orphan_order_items(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Items whose order (NULL or unknown) or product is missing, with a flag for each."""
+    """Items whose order (NULL or unknown) or product is missing, with a flag for each.
+
+    Neither lookup is grouped by its join key, so a best-selling product, or the items
+    without an order id, can be split over tasks. Product ids are unique in the catalogue.
+    """
     i = distinct_items(items)
-    order_ids = orders.select(F.col("order_id").alias("known_order")).distinct()
-    product_ids = broadcast_if_bounded(products.select(F.col("product_id").alias("known_product")).distinct())
+    order_ids = order_dates(orders).select(F.col("order_id").alias("known_order"))
+    product_ids = products.select(F.col("product_id").alias("known_product"))
     flagged = (
         i.join(order_ids, i.order_item_order_id == order_ids.known_order, "left")
         .join(product_ids, i.order_item_product_id == product_ids.known_product, "left")
@@ -85,7 +88,7 @@ def item_price_checks(items: DataFrame, products: DataFrame) -> DataFrame:
     """Items of known products whose unit price differs from the catalogue, or whose
     subtotal is not quantity × unit price (exact decimal comparison)."""
     i = distinct_items(items)
-    p = broadcast_if_bounded(products.select("product_id", F.col("product_price").alias("catalog_price")))
+    p = products.select("product_id", F.col("product_price").alias("catalog_price"))
     joined = i.join(p, i.order_item_product_id == p.product_id, "inner")
     price_differs = F.coalesce(
         F.col("catalog_price").isNotNull() & (F.col("catalog_price") != F.col("order_item_product_price")), F.lit(False)

@@ -11,15 +11,14 @@ Rules shared by every revenue operator:
   ``product_id = order_item_product_id``; unmatched rows and NULL keys drop out.
 * Money is summed exactly as decimals.
 
-Scale notes. Repeated orders and items are removed by id (``dropDuplicates``), which
-combines copies map-side before its shuffle, so even a row repeated a billion times
-never lands whole in one task; the ids are unique apart from copies, so the shuffle
-spreads evenly. Unlike a full-row ``distinct`` it lets the optimizer prune the columns
-a job does not use down to the Parquet scan. The following join shuffles on its key as Spark requires it, which lets
-adaptive execution split a skewed key's partition. Item revenue is pre-aggregated per
-(product id, order date) before it meets the catalogue, so the product join sees
-aggregated rows and a best-selling product is collapsed by the partial (map-side)
-aggregation rather than sent whole to one task.
+Scale notes. Repeated items are removed by id (``dropDuplicates``), which combines copies
+map-side before its shuffle, so even a row repeated a billion times never lands whole in
+one task, and only the columns a job uses are read. Orders that meet items are made
+distinct on the order id and its columns, not on the id alone: the join then shuffles
+them again on its own key, and adaptive execution can split an order that holds a large
+share of all items. Item revenue is summed per (product id, order date) before it meets
+the catalogue, so a best-selling product is collapsed by the map-side aggregation rather
+than sent whole to one task. Spark picks broadcasts from measured sizes.
 
 Each ``*_SQL`` constant states the same result in SQL over the stored tables
 registered as views under their own names; tests compare the two.
@@ -33,7 +32,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchmart.functions.columns import money_sum
-from batchmart.functions.sizing import BROADCAST_MAX_ROWS, bounded, broadcast_if_bounded
 from batchmart.schemas import MONEY_SUM
 
 COMPLETED_STATUSES = ("COMPLETE", "CLOSED")
@@ -82,6 +80,12 @@ def matched_orders(orders: DataFrame, statuses: Sequence[str] | None = COMPLETED
     return distinct_orders(orders.where(F.col("order_id").isNotNull()))
 
 
+def order_dates(orders: DataFrame, *columns: str) -> DataFrame:
+    """Distinct order_id, order_date and the given columns of orders with an id, for joins
+    on the order id that must be able to split a hot order."""
+    return orders.where(F.col("order_id").isNotNull()).select("order_id", "order_date", *columns).distinct()
+
+
 def matched_items(items: DataFrame) -> DataFrame:
     """Distinct item rows with an order id."""
     return distinct_items(items.where(F.col("order_item_order_id").isNotNull()))
@@ -89,7 +93,7 @@ def matched_items(items: DataFrame) -> DataFrame:
 
 def order_item_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Every item matched with its order, whatever the status."""
-    o = matched_orders(orders, statuses=None)
+    o = order_dates(orders, "order_customer_id", "order_status")
     i = matched_items(items)
     return i.join(o, i.order_item_order_id == o.order_id, "inner").select(
         "order_item_id", "order_id", "order_date", "order_customer_id", "order_status",
@@ -106,8 +110,8 @@ FROM (SELECT DISTINCT * FROM order_items) i JOIN (SELECT DISTINCT * FROM shop_or
 
 
 def completed_items(orders: DataFrame, items: DataFrame, statuses: Sequence[str] = COMPLETED_STATUSES) -> DataFrame:
-    """Items of completed orders (product not yet checked), with the order's columns."""
-    o = matched_orders(orders, statuses).select("order_id", "order_date", "order_customer_id")
+    """Items of completed orders (product not yet checked), with the order's date."""
+    o = order_dates(completed_orders(orders, statuses))
     i = matched_items(items)
     return i.join(o, i.order_item_order_id == o.order_id, "inner")
 
@@ -115,7 +119,7 @@ def completed_items(orders: DataFrame, items: DataFrame, statuses: Sequence[str]
 def completed_order_lines(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """Order date, product name and subtotal of each item of a completed order whose product is known."""
     lines = completed_items(orders, items)
-    p = broadcast_if_bounded(products.select("product_id", "product_name"))
+    p = products.select("product_id", "product_name")
     return lines.join(p, lines.order_item_product_id == p.product_id, "inner").select(
         "order_item_id", "order_date", "product_name", "order_item_subtotal"
     )
@@ -131,34 +135,18 @@ WHERE o.order_status IN ('COMPLETE', 'CLOSED')
 
 
 def product_revenue_by(orders: DataFrame, items: DataFrame, products: DataFrame,
-                       order_keys: dict[str, Column], product_columns: Sequence[str] = ("product_name",),
-                       item_count: bool = False, broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                       order_keys: dict[str, Column], product_columns: Sequence[str] = ("product_name",)) -> DataFrame:
     """Exact subtotal sums of completed-order items with a known product, grouped by the
     derived order keys and the product columns.
 
-    A catalogue proven to hold at most ``broadcast_rows`` rows is broadcast and the lines
-    are aggregated once. A larger catalogue is met with a shuffle join, after item
-    subtotals are summed per (product id, order keys) so the join moves aggregated rows
-    and a best-selling product is collapsed map-side. With ``item_count`` the number of
-    contributing item rows is returned too.
+    Subtotals are summed per (product id, order keys) before they meet the catalogue, so
+    the join moves aggregated rows whatever the catalogue's size.
     """
     lines = completed_items(orders, items).withColumns(order_keys)
+    per_product = lines.groupBy("order_item_product_id", *order_keys).agg(F.sum("order_item_subtotal").alias("partial_revenue"))
     p = products.select("product_id", *product_columns)
-    if bounded(p, broadcast_rows):
-        joined = lines.join(F.broadcast(p), lines.order_item_product_id == p.product_id, "inner")
-        final = [F.sum("order_item_subtotal").cast(MONEY_SUM).alias("revenue")]
-        if item_count:
-            final.append(F.count(F.lit(1)).alias("item_count"))
-        return joined.groupBy(*order_keys, *product_columns).agg(*final)
-    partial = [F.sum("order_item_subtotal").alias("partial_revenue")]
-    if item_count:
-        partial.append(F.count(F.lit(1)).alias("partial_items"))
-    per_product = lines.groupBy("order_item_product_id", *order_keys).agg(*partial)
     joined = per_product.join(p, per_product.order_item_product_id == p.product_id, "inner")
-    final = [F.sum("partial_revenue").cast(MONEY_SUM).alias("revenue")]
-    if item_count:
-        final.append(F.sum("partial_items").alias("item_count"))
-    return joined.groupBy(*order_keys, *product_columns).agg(*final)
+    return joined.groupBy(*order_keys, *product_columns).agg(F.sum("partial_revenue").cast(MONEY_SUM).alias("revenue"))
 
 
 def daily_product_revenue(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
@@ -193,14 +181,14 @@ WHERE o.order_status IN ('COMPLETE', 'CLOSED')
 GROUP BY o.order_date, p.product_name
 """
 
-# The same query in Spark SQL over named inputs; used by the catalog-table job. Copies
-# (same id, same row) are removed by grouping on the id, so only the columns used here
-# are read.
+# The same query in Spark SQL over named inputs; used by the catalog-table job. Item
+# copies (same id, same row) are removed by grouping on the id, so only the columns used
+# here are read.
 DAILY_PRODUCT_REVENUE_SPARK_SQL = """
 SELECT o.order_date, p.product_name,
        CAST(round(sum(i.order_item_subtotal), 2) AS DECIMAL(28,2)) AS revenue
-FROM (SELECT order_id, any_value(order_date) AS order_date
-      FROM IDENTIFIER(:orders) WHERE order_status IN ('COMPLETE', 'CLOSED') GROUP BY order_id) o
+FROM (SELECT DISTINCT order_id, order_date
+      FROM IDENTIFIER(:orders) WHERE order_status IN ('COMPLETE', 'CLOSED')) o
 JOIN (SELECT order_item_id, any_value(order_item_order_id) AS order_item_order_id,
              any_value(order_item_product_id) AS order_item_product_id,
              any_value(order_item_subtotal) AS order_item_subtotal

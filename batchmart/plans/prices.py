@@ -56,11 +56,13 @@ def normalize_quote_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.normalize_quote_bars(_quotes(spark, data_dir))
 
 
-def validate_quote_bars(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
-    """Write the bars that break a rule, with the first rule broken, to a quarantine
-    table and return it; the good rows are what the loads read."""
-    _, bad = D.validate_quote_bars(_quotes(spark, data_dir))
+def validate_quote_bars(spark: SparkSession, data_dir: str, quarantine_path: str | None = None,
+                        good_path: str | None = None) -> DataFrame:
+    """Write the bars that break no rule to one table for later jobs, and the others, with
+    the first rule broken, to a quarantine table, which is returned."""
+    good, bad = D.validate_quote_bars(_quotes(spark, data_dir))
     path = quarantine_path or run_folder(spark, "quote_bar_quarantine")
+    good.write.mode("overwrite").parquet(good_path or run_folder(spark, "quote_bars_good"))
     bad.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

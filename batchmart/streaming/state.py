@@ -62,12 +62,3 @@ def append_log(df: DataFrame, root: str, batch_id: int) -> None:
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id").parquet(root)
     )
-
-
-def read_log_before(spark: SparkSession, root: str, batch_id: int, schema: T.StructType) -> DataFrame:
-    """Rows logged by batches older than ``batch_id`` (partition-pruned), without batch_id."""
-    fs, path = _fs(spark, root)
-    if not fs.exists(path):
-        return spark.createDataFrame([], schema)
-    full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-    return spark.read.schema(full).parquet(root).where(F.col("batch_id") < batch_id).drop("batch_id")

@@ -152,6 +152,7 @@ def test_load_window_empty_reply_appends_nothing(spark, warehouse):
     assert count == 0 and spark.table(warehouse.fact_table).count() == 0
     rows, count = W.load_window(spark, quotes, warehouse, 7)
     assert count == 1 and spark.table(warehouse.fact_table).count() == 1
+    assert sorted((r.request_id, r.rows_loaded) for r in W.read_report(spark, warehouse).collect()) == [(7, 1), (999, 0)]
 
 
 def test_append_binds_by_name_and_keeps_big_volumes(spark, warehouse):
@@ -182,6 +183,7 @@ def test_backfill_is_idempotent_and_leaves_other_tickers(spark, warehouse):
     assert sorted(map(tuple, table.where("ticker = 'X'").collect())) == x_before
     assert table.where("ticker = 'Y'").first().close == 3.0
     assert [tuple(r) for r in report.collect()] == [("Y", dt.date(2020, 1, 1), dt.date(2020, 1, 31), 1)]
+    assert sorted((r.ticker, r.rows_loaded) for r in W.read_report(spark, warehouse).collect()) == [("X", 2), ("Y", 1)]
     W.backfill(spark, quotes, securities, warehouse, None, "2020-01-01", "2020-01-31")
     assert table.count() == 3
     W.finalize_fact(spark, warehouse)

@@ -25,8 +25,11 @@ def test_demand_forecast_beats_zero_on_held_out_month(spark, sf001):
 def test_volatility_forecast_held_out(spark, sf001):
     bars = current_bars(read_table(spark, sf001, "quote_bars"))
     fc = forecast.volatility_forecast(bars, as_of="2021-10-31")
+    assert {r.forecast_month.isoformat() for r in fc.collect()} == {"2021-11-01"}
+    assert fc.count() == bars.select("ticker").distinct().count()
+    assert all((r.predicted_vol is None) == (r.reason is not None) for r in fc.collect())
     realized = forecast.monthly_volatility(bars).where(F.col("m") == 2021 * 12 + 10)
-    rows = fc.join(realized, "ticker").select("predicted_vol", "vol").collect()
+    rows = fc.where("predicted_vol IS NOT NULL").join(realized, "ticker").select("predicted_vol", "vol").collect()
     assert rows
     model_err = statistics.mean(abs(r.predicted_vol - r.vol) for r in rows)
     zero_err = statistics.mean(abs(r.vol) for r in rows)
@@ -35,8 +38,10 @@ def test_volatility_forecast_held_out(spark, sf001):
 
 def test_clusters_assign_each_ticker_to_nearest_centre(spark, sf001):
     bars = current_bars(read_table(spark, sf001, "quote_bars"))
-    rows = forecast.ticker_clusters(bars, k=3).collect()
-    assert len({r.ticker for r in rows}) == len(rows)
+    found = forecast.ticker_clusters(bars, k=3).collect()
+    assert sorted(r.ticker for r in found) == sorted(r.ticker for r in bars.select("ticker").distinct().collect())
+    assert all((r.cluster is None) == (r.returns < 20) == (r.reason is not None) for r in found)
+    rows = [r for r in found if r.cluster is not None]
     mr = [r.mean_return for r in rows]
     vo = [r.volatility for r in rows]
     mu = (statistics.mean(mr), statistics.mean(vo))
@@ -50,3 +55,11 @@ def test_clusters_assign_each_ticker_to_nearest_centre(spark, sf001):
         p = pts[r.ticker]
         dist = {c: (p[0] - x) ** 2 + (p[1] - y) ** 2 for c, (x, y) in centres.items()}
         assert dist[r.cluster] <= min(dist.values()) + 1e-9
+
+
+def test_price_models_without_bars_or_with_one_bar(spark, sf001):
+    one = current_bars(read_table(spark, sf001, "quote_bars").limit(1))
+    for bars, count in ((one.limit(0), 0), (one, 1)):
+        for model in (forecast.volatility_forecast, forecast.ticker_clusters):
+            rows = model(bars).collect()
+            assert len(rows) == count and all(r.reason for r in rows)

@@ -4,8 +4,10 @@ shuffle, partition filters prune the fact table, and no Python runs in the hot p
 import contextlib
 import io
 
+from pyspark.sql import functions as F
+
 from batchmart.operators import bars as B
-from batchmart.operators import retail
+from batchmart.operators import quality, retail
 from batchmart.plans import prices
 from batchmart.plans import retail as shop
 from batchmart.plans import warehouse as W
@@ -77,3 +79,27 @@ def test_pair_counts_are_an_equi_join_in_the_jvm(spark, sf001):
     text = plan(shop.basket_product_pairs(spark, sf001))
     assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
     assert "Python" not in text
+
+
+def test_hot_order_and_hot_product_are_split(spark, sf001):
+    o, i, p = (read_table(spark, sf001, n) for n in ("shop_orders", "order_items", "products"))
+    # Made-up skew: half of the items in one order, two thirds of one product.
+    hot = i.withColumns({
+        "order_item_order_id": F.when(F.col("order_item_id") % 2 == 0, 1).otherwise(F.col("order_item_order_id")),
+        "order_item_product_id": F.when(F.col("order_item_id") % 3 > 0, 1).otherwise(F.col("order_item_product_id")),
+    })
+    # Limits that fit these few rows, which the shuffle also compresses well.
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+             "spark.sql.adaptive.coalescePartitions.enabled": "false",  # a split needs several map tasks
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {key: spark.conf.get(key) for key in small}
+    try:
+        for key, value in small.items():
+            spark.conf.set(key, value)
+        for joined in (retail.order_item_lines(o, hot), quality.orphan_order_items(hot, o, p)):
+            joined.collect()
+            assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
