@@ -63,6 +63,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
+def ensure_state_store(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session names a state store itself."""
+    chosen = spark.conf.getAll
+    if "spark.sql.streaming.stateStore.providerClass" not in chosen:
+        for key, value in RECOMMENDED_CONF.items():
+            if ".stateStore." in key and key not in chosen:
+                spark.conf.set(key, value)
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, empty folder path for one run of the named job under the shared folder."""
     return f"{ensure_checkpoint_dir(spark)}/batchmart/{name}/{uuid.uuid4().hex}"

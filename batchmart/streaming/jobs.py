@@ -30,7 +30,7 @@ from batchmart.operators.bars import merge_bars
 from batchmart.operators.merge import DELIVERY_ORDER
 from batchmart.operators.retail import COMPLETED_STATUSES, distinct_orders
 from batchmart.sources import landing as L
-from batchmart.session import run_folder
+from batchmart.session import ensure_state_store, run_folder
 from batchmart.sources.tables import read_table
 from batchmart.streaming import state
 
@@ -52,6 +52,7 @@ def upsert_rows(previous: DataFrame, changed: DataFrame, keys: list[str]) -> Dat
 def run_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
                output_mode: str = "append", once: bool = True):
     """Start ``stream`` with a foreachBatch sink; with ``once`` process what is available and stop."""
+    ensure_state_store(stream.sparkSession)
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle).option("checkpointLocation", checkpoint)
     query = writer.trigger(availableNow=True).start() if once else writer.start()
     if once:

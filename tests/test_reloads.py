@@ -2,6 +2,7 @@ import pandas as pd
 import pytest
 
 from batchmart.plans import retail as shop
+from batchmart.session import ensure_state_store
 from batchmart.sinks.tables import append_by_name, create_table, overwrite_table, reset_table
 from batchmart.sources.quotes import PROVIDER_COLUMNS, _reply_frame
 
@@ -38,3 +39,11 @@ def test_revenue_in_several_files_comes_back_in_order(spark, sf001, scratch):
     rows = shop.daily_product_revenue(spark, sf001, f"{scratch}/revenue", num_files=5).collect()
     assert len(rows) > 100
     assert [r.order_date for r in rows if r.order_date] == sorted(r.order_date for r in rows if r.order_date)
+
+
+def test_streams_keep_a_chosen_state_store(spark):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    plain = spark.newSession()
+    plain.conf.set(key, "chosen.by.the.Session")
+    ensure_state_store(plain)
+    assert plain.conf.get(key) == "chosen.by.the.Session"
