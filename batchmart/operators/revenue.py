@@ -313,6 +313,44 @@ FROM a JOIN f USING (c) GROUP BY a.ym
 """
 
 
+def customer_cohorts(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per month of a customer's first completed order and per later month: how many of
+    those customers bought, their share, and the exact revenue of that month's orders.
+
+    Orders are summed per customer and month before first months are looked up, so a
+    customer's window holds one row a month, however many orders they placed.
+    """
+    o = _counted_customer_orders(orders).withColumn("month", F.trunc(F.to_date("order_date"), "month"))
+    per_order = matched_items(items).groupBy("order_item_order_id").agg(F.sum("order_item_subtotal").alias("order_value"))
+    active = o.join(per_order, o.order_id == per_order.order_item_order_id, "left").groupBy("order_customer_id", "month").agg(
+        F.sum("order_value").alias("revenue"))
+    first = F.min("month").over(Window.partitionBy("order_customer_id"))
+    cohorts = active.withColumn("cohort_month", first).groupBy("cohort_month", "month").agg(
+        F.count(F.lit(1)).alias("active_customers"), F.sum("revenue").cast(MONEY_SUM).alias("revenue"))
+    # Every customer of a cohort is active in its first month.
+    size = F.max(F.when(F.col("month") == F.col("cohort_month"), F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return cohorts.withColumn("cohort_size", size).select(
+        "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"),
+        "cohort_size", "active_customers", (F.col("active_customers") / F.col("cohort_size")).alias("retention"), "revenue",
+    )
+
+
+CUSTOMER_COHORTS_SQL = """
+WITH o AS (SELECT DISTINCT order_id, order_customer_id AS c, CAST(date_trunc('month', order_date) AS DATE) AS m
+           FROM shop_orders WHERE order_status IN ('COMPLETE', 'CLOSED')
+             AND order_customer_id IS NOT NULL AND order_date IS NOT NULL),
+     v AS (SELECT order_item_order_id AS order_id, sum(order_item_subtotal) AS order_value
+           FROM (SELECT DISTINCT * FROM order_items) GROUP BY 1),
+     f AS (SELECT c, min(m) AS first FROM o GROUP BY c),
+     s AS (SELECT first, count(*) AS cohort_size FROM f GROUP BY first)
+SELECT s.first AS cohort_month, CAST(datediff('month', s.first, o.m) AS INT) AS months_since, s.cohort_size,
+       count(DISTINCT o.c) AS active_customers, count(DISTINCT o.c) / s.cohort_size AS retention,
+       CAST(sum(v.order_value) AS DECIMAL(28,2)) AS revenue
+FROM o JOIN f USING (c) JOIN s USING (first) LEFT JOIN v USING (order_id)
+GROUP BY s.first, o.m, s.cohort_size
+"""
+
+
 def order_values(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Completed, dated orders with the exact sum of their item subtotals (non-NULL only)."""
     o = matched_orders(orders).where(F.col("order_date").isNotNull())

@@ -81,12 +81,16 @@ def ema_close(bars: DataFrame, alpha: float = 2 / 21) -> DataFrame:
     )
 
 
+def _drawdown():
+    """Fall of the adjusted close from its highest value so far in the ticker's year."""
+    so_far = Window.partitionBy("ticker", "yr").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, 0)
+    return 1 - safe_ratio("adj_close", F.max("adj_close").over(so_far))
+
+
 def max_drawdown(bars: DataFrame) -> DataFrame:
     """Largest fall from the running peak of the adjusted close within each ticker-year."""
     valid = bars.where(F.col("adj_close").isNotNull()).withColumn("yr", F.year("trade_date"))
-    w = Window.partitionBy("ticker", "yr").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, 0)
-    dd = valid.withColumn("drawdown", 1 - safe_ratio("adj_close", F.max("adj_close").over(w)))
-    return dd.groupBy("ticker", "yr").agg(
+    return valid.withColumn("drawdown", _drawdown()).groupBy("ticker", "yr").agg(
         F.count(F.lit(1)).alias("bars"), F.max("drawdown").alias("max_drawdown")
     )
 
@@ -100,6 +104,48 @@ FROM d GROUP BY 1, 2
 """
 
 
+def yearly_risk_report(bars: DataFrame, securities: DataFrame, index_ticker: str = "^QMX") -> DataFrame:
+    """Per security (indexes left out) and year: return of the adjusted close, volatility
+    of daily returns, their slope on the index's returns of the same days, and largest fall.
+
+    A measure is NULL where its days are too few: no non-NULL adjusted close for the
+    return, fewer than two returns for the volatility, fewer than two different returns
+    of the index for the slope.
+    """
+    days = bars.select("ticker", "trade_date", "adj_close", safe_ratio("close", F.lag("close").over(_by_ticker())).alias("growth"))
+    days = days.select("ticker", "trade_date", F.year("trade_date").alias("yr"), "adj_close", (F.col("growth") - 1).alias("ret"))
+    index = days.where(F.col("ticker") == index_ticker).select("trade_date", F.col("ret").alias("index_ret"))
+    own = days.join(securities.where(~F.col("is_index")).select("ticker"), "ticker", "left_semi")
+    both = own.withColumn("drawdown", _drawdown()).join(index, "trade_date", "left")
+    shared = F.when(F.col("ret").isNotNull(), F.col("index_ret"))
+    priced = F.when(F.col("adj_close").isNotNull(), F.col("trade_date"))
+    return both.groupBy("ticker", "yr").agg(
+        F.count(F.lit(1)).alias("bars"),
+        (safe_ratio(F.max_by("adj_close", priced), F.min_by("adj_close", priced)) - 1).alias("year_return"),
+        F.when(F.count("ret") >= 2, F.stddev_samp("ret")).alias("volatility"),
+        F.when(F.min(shared) < F.max(shared), F.regr_slope("ret", "index_ret")).alias("beta"),
+        F.max("drawdown").alias("max_drawdown"),
+    )
+
+
+YEARLY_RISK_REPORT_SQL = CURRENT_BARS_SQL + """
+, r AS (SELECT ticker, trade_date, CAST(year(trade_date) AS INT) AS yr, adj_close,
+               CASE WHEN lag(close) OVER w <> 0 THEN close / lag(close) OVER w - 1 END AS ret
+        FROM cur WINDOW w AS (PARTITION BY ticker ORDER BY trade_date))
+, d AS (SELECT *, max(adj_close) OVER (PARTITION BY ticker, yr ORDER BY trade_date) AS peak FROM r)
+, j AS (SELECT d.*, CASE WHEN d.ret IS NOT NULL THEN i.ret END AS x
+        FROM d LEFT JOIN r i ON i.ticker = '^QMX' AND i.trade_date = d.trade_date
+        WHERE d.ticker IN (SELECT ticker FROM securities WHERE NOT is_index))
+SELECT ticker, yr, count(*) AS bars,
+       CASE WHEN arg_min(adj_close, trade_date) FILTER (WHERE adj_close IS NOT NULL) <> 0
+            THEN arg_max(adj_close, trade_date) FILTER (WHERE adj_close IS NOT NULL)
+                 / arg_min(adj_close, trade_date) FILTER (WHERE adj_close IS NOT NULL) - 1 END AS year_return,
+       stddev_samp(ret) AS volatility, CASE WHEN min(x) < max(x) THEN regr_slope(ret, x) END AS beta,
+       max(CASE WHEN peak <> 0 THEN 1 - adj_close / peak END) AS max_drawdown
+FROM j GROUP BY ticker, yr
+"""
+
+
 def return_correlation(bars: DataFrame, left: str, right: str) -> DataFrame:
     """Yearly Pearson correlation of two tickers' daily returns over days both have one."""
     rets = daily_returns(bars.where(F.col("ticker").isin(left, right))).where(F.col("ret").isNotNull())

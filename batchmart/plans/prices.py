@@ -52,6 +52,15 @@ def upsert_daily_close(spark: SparkSession, data_dir: str, table_root: str | Non
     return state.read_latest(spark, root, BARS)
 
 
+def run_load_requests(spark: SparkSession, data_dir: str, table_root: str | None = None, report_path: str | None = None) -> DataFrame:
+    """Apply every delivered reply to the bar table at ``table_root``, and store and return
+    a report of what each load request added, replaced and changed."""
+    upsert_daily_close(spark, data_dir, table_root)
+    path = report_path or run_folder(spark, "applied_requests")
+    D.applied_requests(read_table(spark, data_dir, "load_requests"), _quotes(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def normalize_quote_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.normalize_quote_bars(_quotes(spark, data_dir))
 
@@ -264,3 +273,7 @@ def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     if span["lo"] is None:
         return calendar_dimension(spark, "2000-01-01", "2000-01-01").limit(0)
     return calendar_dimension(spark, span["lo"], span["hi"])
+
+
+def yearly_risk_report(spark: SparkSession, data_dir: str, index_ticker: str = "^QMX") -> DataFrame:
+    return series.yearly_risk_report(_bars(spark, data_dir), read_table(spark, data_dir, "securities"), index_ticker)

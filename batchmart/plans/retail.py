@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from batchmart.operators import forecast, quality, retail, revenue
+from batchmart.operators import forecast, quality, recommend, retail, revenue
 from batchmart.schemas import DAILY_PRODUCT_REVENUE, ddl
 from batchmart.session import run_folder, run_suffix
 from batchmart.sinks.csv import read_csv, write_csv
@@ -140,6 +140,15 @@ def customer_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.customer_repeat_rate(read_table(spark, data_dir, "shop_orders"))
 
 
+def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    orders, items, _ = _shop(spark, data_dir)
+    return revenue.customer_cohorts(orders, items)
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recommend.product_recommendations(*_shop(spark, data_dir))
+
+
 def order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     orders, items, _ = _shop(spark, data_dir)
     return revenue.order_value_quantiles(orders, items)
