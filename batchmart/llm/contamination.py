@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from batchmart.llm.rows import numbered, without
+from batchmart.llm.rows import ROW, lasting_rows, numbered, without
 from batchmart.llm.text import PUNCTUATION, Prefixes, lower_ascii, mixed, text_chunks, text_of, whole_starts, window_minima, word_hashes, words
 from batchmart.session import ensure_checkpoint_dir
 
@@ -87,8 +87,8 @@ def item_windows(benchmark: DataFrame) -> tuple[DataFrame, list[int]]:
     return windows, sorted(row.length for row in short)
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, small: int = SMALL_BENCHMARK) -> DataFrame:
-    """Per document: doc_id, n_words, n_hit (words in a shared window) and item_ids (sorted as text)."""
+def judged(docs: DataFrame, benchmark: DataFrame, small: int = SMALL_BENCHMARK) -> DataFrame:
+    """Per document (row, doc_id, text): row and the columns of ``find_contamination``."""
     ensure_checkpoint_dir(docs.sparkSession)
     windows, lengths = item_windows(benchmark)
     marks = windows.select("fingerprint").distinct()
@@ -98,11 +98,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, small: int = SMALL
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            first = rows.column("row")[0].as_py() if len(rows) else 0
+            numbers = rows.column("row").to_numpy()
+            order = np.argsort(numbers)
             for part in fingerprints(iter([rows]), lengths, items=False, known=known):
-                yield part.append_column("doc_id", rows.column("doc_id").take(pa.array(part.column("row").to_numpy() - first)))
+                at = order[np.searchsorted(numbers, part.column("row").to_numpy(), sorter=order)]
+                yield part.append_column("doc_id", rows.column("doc_id").take(pa.array(at)))
 
-    near = numbered(docs, "doc_id", "text").mapInArrow(search, f"{SCHEMA}, doc_id {ids.simpleString()}")
+    near = docs.mapInArrow(search, f"{SCHEMA}, doc_id {ids.simpleString()}")
     if not few:
         near = near.join(marks.withColumn("shared", F.lit(True)), "fingerprint", "left").where("shared OR n_words IS NOT NULL")
     spread = near.select("row", "doc_id", "n_words", "length", "start", F.posexplode_outer("windows").alias("place", "window"))
@@ -118,10 +120,16 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, small: int = SMALL
     pairs = hits.join(windows.where("item_id IS NOT NULL"), ["length", "window"]).select("row", F.col("item_id").cast("string").alias("item_id")).distinct()
     listed = pairs.groupBy("row").agg(F.sort_array(F.collect_list("item_id")).alias("item_ids"))
     return hits.where("n_words IS NOT NULL").join(covered, "row", "left").join(listed, "row", "left").select(
-        "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids")
+        "row", "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids")
     )
 
 
+def find_contamination(docs: DataFrame, benchmark: DataFrame, small: int = SMALL_BENCHMARK) -> DataFrame:
+    """Per document: doc_id, n_words, n_hit (words in a shared window) and item_ids (sorted as text)."""
+    return judged(numbered(docs, "doc_id", "text"), benchmark, small).drop("row")
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents, all their columns, that share no window with the benchmark."""
-    return without(docs, find_contamination(docs, benchmark).where("n_hit > 0"))
+    rows = lasting_rows(docs)
+    return without(rows, judged(rows.select("doc_id", "text", F.col(ROW).alias("row")), benchmark).where("n_hit > 0"))

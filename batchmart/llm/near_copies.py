@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchmart.llm.components import components
-from batchmart.llm.rows import numbered, without
+from batchmart.llm.rows import ROW, lasting_rows, numbered, without
 from batchmart.llm.text import WHITE_SPACE, Prefixes, lower_ascii, mixed, text_chunks, whole_starts, word_hashes, words
 from batchmart.session import ensure_checkpoint_dir
 
@@ -93,7 +93,7 @@ def buckets(least: np.ndarray) -> np.ndarray:
     return mixed((bands * _BAND_FACTORS).sum(axis=1) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
 
-def signatures(docs: DataFrame) -> DataFrame:
+def signatures(rows: DataFrame) -> DataFrame:
     """row, doc_id, n_shingles, class, bits and buckets of every document, written once."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,9 +113,9 @@ def signatures(docs: DataFrame) -> DataFrame:
                 ["row", "doc_id", "n_shingles", "class", "bits", "buckets"],
             )
 
-    ids = docs.schema["doc_id"].dataType.simpleString()
+    ids = rows.schema["doc_id"].dataType.simpleString()
     schema = f"row long, doc_id {ids}, n_shingles long, class long, bits array<long>, buckets array<long>"
-    return numbered(docs, "doc_id", "text").mapInArrow(sign, schema).checkpoint()
+    return rows.mapInArrow(sign, schema).checkpoint()
 
 
 def alike(one: str, other: str) -> Column:
@@ -189,10 +189,10 @@ def still_apart(members: DataFrame) -> DataFrame:
     return outside.join(members, condition).select(*(F.col(column).alias(name) for name, column in names.items()))
 
 
-def find_near_copies(docs: DataFrame) -> DataFrame:
-    """Per document: doc_id, n_shingles, component_id (smallest doc_id of its group), kept."""
-    ensure_checkpoint_dir(docs.sparkSession)
-    signed = signatures(docs)
+def judged(rows: DataFrame) -> DataFrame:
+    """Per document (row, doc_id, text): row and the columns of ``find_near_copies``."""
+    ensure_checkpoint_dir(rows.sparkSession)
+    signed = signatures(rows)
     # Equal sets have equal bits, so any row can speak for its class.
     classes = signed.where("n_shingles > 0").groupBy("class").agg(F.min_by(F.struct("doc_id", "n_shingles", "bits", "buckets"), "row").alias("one")).select("class", "one.*")
     spread = classes.select("class", F.explode("buckets").alias("bucket"))
@@ -204,7 +204,7 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
     members = crowded.select("bucket", "class").join(hub, "bucket").checkpoint()
     near = members.select("class").distinct()
     traits = classes.join(near, "class").select("class", "doc_id", "n_shingles", "bits").checkpoint()
-    sets = full_sets(docs, traits)
+    sets = full_sets(rows, traits)
 
     hubs = traits.select(F.col("class").alias("hub"), F.col("bits").alias("hub_bits"))
     tried = members.where("class <> hub").select("class", "hub").distinct().join(traits.select("class", "bits"), "class").join(hubs, "hub")
@@ -225,10 +225,16 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
     groups = named.join(merged, "component", "left").select("row", "doc_id", "n_shingles", F.coalesce("whole", "component").alias("component")).checkpoint()
     keep = groups.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("keep"))
     return groups.join(keep, "component").select(
-        "doc_id", "n_shingles", F.col("keep.doc_id").alias("component_id"), (F.col("row") == F.col("keep.row")).alias("kept")
+        "row", "doc_id", "n_shingles", F.col("keep.doc_id").alias("component_id"), (F.col("row") == F.col("keep.row")).alias("kept")
     )
 
 
+def find_near_copies(docs: DataFrame) -> DataFrame:
+    """Per document: doc_id, n_shingles, component_id (smallest doc_id of its group), kept."""
+    return judged(numbered(docs, "doc_id", "text")).drop("row")
+
+
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """The documents, all their columns, without near copies of another."""
-    return without(docs, find_near_copies(docs).where("NOT kept"))
+    rows = lasting_rows(docs)
+    return without(rows, judged(rows.select("doc_id", "text", F.col(ROW).alias("row"))).where("NOT kept"))

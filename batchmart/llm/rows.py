@@ -7,21 +7,30 @@ from pyspark.sql import functions as F
 
 from batchmart.session import run_folder
 
+ROW = "__row"
+
 
 def numbered(docs: DataFrame, *columns: str) -> DataFrame:
     """The given columns with a row number, which tells repeated rows apart within one pass."""
     return docs.select(*columns, F.monotonically_increasing_id().alias("row"))
 
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents, all their columns, whose doc_id (NULL included) isn't among ``ids``."""
-    gone = ids.select(F.col("doc_id").alias("__gone_id")).distinct()
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["__gone_id"]), "left_anti")
-
-
 def stored(frame: DataFrame, name: str) -> DataFrame:
     """The frame written as Parquet to the shared folder and read again, for large results
     that several steps use: it cuts lineage like a checkpoint and is compressed."""
     folder = run_folder(frame.sparkSession, name)
     frame.write.parquet(folder)
     return frame.sparkSession.read.parquet(folder)
+
+
+def lasting_rows(docs: DataFrame) -> DataFrame:
+    """The documents, all their columns, with a row number that later passes see again."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+
+
+def without(rows: DataFrame, gone: DataFrame) -> DataFrame:
+    """The documents of ``lasting_rows`` whose number isn't a ``row`` of ``gone``.
+
+    Ids don't decide, since several documents may have the same one or none.
+    """
+    return rows.join(gone.select(F.col("row").alias(ROW)), ROW, "left_anti").drop(ROW)

@@ -45,6 +45,13 @@ def test_documents_with_hits_are_dropped_and_columns_kept(spark):
     assert sorted(by_id(left)) == [1, 2]
 
 
+def test_only_the_row_with_a_hit_is_dropped(spark):
+    docs = spark.createDataFrame([(1, "w1 w2 w3"), (1, "w5 w6"), (None, "w2 w3"), (None, "w7"), (None, None)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "w2 w3")], "item_id int, text string")
+    left = contamination.drop_contaminated(docs, benchmark).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in left) == [(0, ""), (0, "w7"), (1, "w5 w6")]
+
+
 def test_empty_tables(spark):
     docs = table(spark, ["a b c"])
     none = spark.createDataFrame([], "item_id int, text string")

@@ -36,7 +36,9 @@ def test_groups_equal_a_comparison_of_all_pairs(spark):
 def test_repeated_rows_null_ids_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, "A b"), (None, None), (2, "")], "doc_id long, text string")
     assert sorted((r.doc_id or 0, r.kept) for r in near_copies.find_near_copies(docs).collect()) == [(0, False), (0, True), (1, False), (1, True), (2, True)]
+    assert sorted((r.doc_id or 0, (r.text or "").lower()) for r in near_copies.drop_near_copies(docs).collect()) == [(0, ""), (1, "a b"), (2, "")]
     assert near_copies.find_near_copies(docs.limit(0)).count() == 0
+    assert near_copies.drop_near_copies(docs.limit(0)).count() == 0
 
 
 def test_components_of_a_long_chain_and_a_ring(spark):
