@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import hashlib
 import os
 from collections.abc import Iterator
 
@@ -30,6 +31,7 @@ import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from batchmart.llm.text import text_chunks
 
@@ -141,17 +143,37 @@ def detokenize(tokenized: DataFrame, rank_file: str | None = None) -> DataFrame:
     return tokenized.withColumn("decoded", decoded(F.col("token_ids"), read_ranks(rank_file or default_rank_file())))
 
 
+def coded_both_ways(batches: Iterator[pa.RecordBatch], ranks: bytes) -> Iterator[tuple[pa.RecordBatch, list[bytes], list[bytes]]]:
+    """Small chunks of rows with the packed ids of their texts and the bytes decoded from these."""
+    bpe = encoding(ranks)
+    for rows, data, offsets in text_chunks(batches):
+        packed = [np.array(encode_text(bpe, data[a:b].tobytes().decode()), "<u4").tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
+        yield rows, packed, [decode_ids(bpe, np.frombuffer(ids, "<u4").tolist()) for ids in packed]
+
+
 def round_trip(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
     """Per document: doc_id, token_ids and decoded, coded both ways in one pass over small
     chunks, to verify a vocabulary on a whole corpus."""
     ranks = read_ranks(rank_file or default_rank_file())
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = encoding(ranks)
-        for rows, data, offsets in text_chunks(batches):
-            ids = [encode_text(bpe, data[a:b].tobytes().decode()) for a, b in zip(offsets[:-1], offsets[1:])]
-            columns = [[np.array(i, "<u4").tobytes() for i in ids], [decode_ids(bpe, i) for i in ids]]
+        for rows, *columns in coded_both_ways(batches, ranks):
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), *(pa.array(c, pa.binary()) for c in columns)], ["doc_id", "token_ids", "decoded"])
 
     ids = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(code, f"doc_id {ids}, token_ids binary, decoded binary")
+
+
+def tokenize_and_verify(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
+    """Like ``tokenize``, with decoded_sha256 too: the digest of the bytes that the ids
+    decode to, which equals the text's own if nothing was lost. Both in one pass."""
+    ranks = read_ranks(rank_file or default_rank_file())
+    docs = docs.drop("token_ids", "decoded_sha256")
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, packed, decoded in coded_both_ways(batches, ranks):
+            digests = [hashlib.sha256(text).hexdigest() for text in decoded]
+            yield rows.append_column("token_ids", pa.array(packed, pa.binary())).append_column("decoded_sha256", pa.array(digests, pa.string()))
+
+    schema = StructType([*docs.schema.fields, StructField("token_ids", BinaryType()), StructField("decoded_sha256", StringType())])
+    return docs.mapInArrow(code, schema).withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))

@@ -35,8 +35,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the token ids that a training loader reads."""
-    return tokens.tokenize(docs)
+    """Add the token ids that a training loader reads, and a digest of what they decode to."""
+    return tokens.tokenize_and_verify(docs)
 
 
 STAGES = [

@@ -1,7 +1,9 @@
+import hashlib
 import random
 
 import numpy as np
 
+import corpus_pipeline
 from batchmart.llm import tokens
 from tests.llm.texts import by_id, odd_texts, table
 
@@ -18,6 +20,16 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark):
         assert (row.n_tokens, bytes(row.decoded)) == (len(row.token_ids) // 4, (text or "").encode())
 
 
+def test_last_stage_of_the_pipeline_decodes_its_ids(spark):
+    texts = odd_texts()
+    docs = table(spark, texts)
+    found, plain = corpus_pipeline.tokenize(spark, docs, ""), by_id(tokens.tokenize(docs))
+    assert found.columns[: len(docs.columns)] == docs.columns
+    for number, row in by_id(found).items():
+        assert row.decoded_sha256 == hashlib.sha256((texts[number] or "").encode()).hexdigest()
+        assert (row.text, row.token_ids, row.n_tokens) == (texts[number], plain[number].token_ids, plain[number].n_tokens)
+
+
 def test_long_matches_joined_from_halves_equal_the_library():
     bpe = tokens.encoding(tokens.read_ranks(tokens.default_rank_file()))
     rng = random.Random(3)
