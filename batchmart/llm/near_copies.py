@@ -19,8 +19,8 @@ as a whole, and one without words has an empty set and no near copy.
    resembles all others.
 6. Links become groups by connected components.
 
-The estimate leaves out pairs more than three and a half standard errors below the
-threshold. Of each group the document with the smallest ``doc_id`` is kept, a NULL id
+The estimate leaves out pairs more than five standard errors below the threshold, so it
+loses fewer links than the buckets do. Of each group the document with the smallest ``doc_id`` is kept, a NULL id
 counting as the largest; of rows that repeat a document one is kept.
 """
 
@@ -43,7 +43,7 @@ SHINGLE = 5
 ALIKE = 75
 HASHES, BITS = 256, 4
 BANDS, BAND = 32, 4
-LIKELY = 0.65
+LIKELY = 0.6
 COLUMNS_AT_ONCE = 512
 MAP_BITS = 4096
 

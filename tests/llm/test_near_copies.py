@@ -1,3 +1,4 @@
+import math
 import re
 
 from batchmart.llm import near_copies
@@ -45,3 +46,11 @@ def test_components_of_a_long_chain_and_a_ring(spark):
     links = [(k, k + 1) for k in range(100, 160)] + [(1, 2), (2, 3), (3, 1), (9, 7)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {**{k: 100 for k in range(100, 161)}, 1: 1, 2: 1, 3: 1, 7: 7, 9: 7}
+
+
+def test_estimate_loses_fewer_links_than_the_buckets():
+    alike, chance = near_copies.ALIKE / 100, 2.0**-near_copies.BITS
+    equal = alike + (1 - alike) * chance
+    needed = math.ceil(near_copies.HASHES * (near_copies.LIKELY * (1 - chance) + chance))
+    lost = sum(math.comb(near_copies.HASHES, k) * equal**k * (1 - equal) ** (near_copies.HASHES - k) for k in range(needed))
+    assert lost < (1 - alike**near_copies.BAND) ** near_copies.BANDS
