@@ -4,8 +4,9 @@ Words are runs of digits, letters and non-ASCII characters, without regard to AS
 Two searches run over every text:
 
 * Phrases such as "mit license" count wherever their words stand consecutively.
-* Lines of text are matched with license notices as sets of words. A line matches if it
-  has at least ``threshold`` of a notice's words. The join is exact: words are ordered by
+* Windows of consecutive words, as many as the longest notice has, are matched with
+  license notices as sets of words, wherever lines break. A window matches if it has at
+  least ``threshold`` of a notice's words. The join is exact: words are ordered by
   how rare they are in the whole corpus; a match must have one of the notice's rarest
   words (prefix filter), enough known words (length filter), and enough words left
   behind the first shared one (positional filter). What remains is compared in full.
@@ -42,11 +43,11 @@ THRESHOLD = 0.8
 SCHEMA = "n_words long, n_base long, first_word long, last_word long, base array<string>, blocks array<array<int>>"
 
 
-def cut(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash and start byte of every word, and the word range of each text."""
+def cut(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word, and the word range of each text."""
     low = lower_ascii(data)
     starts, ends, bounds = words(low, offsets, PUNCTUATION)
-    return word_hashes(low, starts, ends), starts, bounds
+    return word_hashes(low, starts, ends), bounds
 
 
 def word_codes(text: str) -> np.ndarray:
@@ -92,17 +93,22 @@ def phrase_places(codes: np.ndarray, bounds: np.ndarray, phrases: Mapping[str, s
         yield label, texts[whole], at[whole] - bounds[texts[whole]]
 
 
-def line_words(data, starts, bounds, known, ranks, least: int) -> list[list[list[int]]]:
-    """Per text, the lines with at least ``least`` vocabulary words: their ranks, sorted."""
+def window_words(bounds, known, ranks, size: int, least: int, rare: np.ndarray) -> list[list[list[int]]]:
+    """Per text, the vocabulary words (their ranks, sorted) of its windows of ``size`` words.
+
+    Left out are windows with fewer than ``least`` of them or with none that is ``rare``,
+    and those whose words another window has too.
+    """
     texts = text_of(bounds, known)
-    lines = np.cumsum(data == 10)[starts[known]] + texts  # a new text starts a new line
-    size = int(ranks.max(initial=0)) + 1
-    pairs, first = np.unique(lines * size + ranks, return_index=True)
-    edges = np.flatnonzero(np.concatenate(([True], pairs[1:] // size != pairs[:-1] // size, [True]))) if len(pairs) else np.zeros(1, int)
+    ends = np.searchsorted(known, np.minimum(known + size, bounds[texts + 1]))
+    begins = np.arange(len(known))
+    rares = np.concatenate(([0], np.cumsum(rare[ranks])))
+    wider = np.concatenate(([True], ends[1:] > ends[:-1]))[: len(known)]
     found: list[list[list[int]]] = [[] for _ in range(len(bounds) - 1)]
-    for low, high in zip(edges[:-1], edges[1:]):
-        if high - low >= least:
-            found[texts[first[low]]].append((pairs[low:high] % size).tolist())
+    for at in np.flatnonzero(wider & (ends - begins >= least) & (rares[ends] > rares[begins])):
+        window = np.unique(ranks[at : ends[at]]).tolist()
+        if len(window) >= least and window not in found[texts[at]]:
+            found[texts[at]].append(window)
     return found
 
 
@@ -114,17 +120,19 @@ def scan_licenses(
     (1 for a phrase, else the largest share of a notice's words found, 0 for none)."""
     vocabulary = np.unique(np.concatenate([word_codes(text) for _, text in notices]))
     order = rarest_first(docs, vocabulary)
-    rows, least = [], len(vocabulary)
+    rows, least, rare = [], len(vocabulary), np.zeros(len(vocabulary), bool)
+    longest = max(len(word_codes(text)) for _, text in notices)
     for label, text in notices:
         ranks = sorted(order[places(np.unique(word_codes(text)), vocabulary)[1]].tolist())
         needed = math.ceil(threshold * len(ranks) - 1e-9)
         least = min(least, needed)
+        rare[ranks[: len(ranks) - needed + 1]] = True
         rows += [(rank, place, ranks, needed, label) for place, rank in enumerate(ranks[: len(ranks) - needed + 1])]
     prefixes = F.broadcast(docs.sparkSession.createDataFrame(rows, "word int, notice_place int, notice array<int>, needed int, label string"))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_chunks(batches):
-            codes, starts, bounds = cut(data, offsets)
+            codes, bounds = cut(data, offsets)
             texts = len(offsets) - 1
             number, labels = np.zeros(texts, np.int64), [[] for _ in range(texts)]
             first, last = np.full(texts, np.iinfo(np.int64).max), np.full(texts, -1)
@@ -135,7 +143,7 @@ def scan_licenses(
                 for owner in np.unique(owners):
                     labels[owner].append(label)
             known, word = places(codes, vocabulary)
-            blocks = line_words(data, starts, bounds, known, order[word], least)
+            blocks = window_words(bounds, known, order[word], longest, least, rare)
             none = number == 0
             yield pa.RecordBatch.from_arrays(
                 [rows.column("doc_id"), rows.column("row"), pa.array(np.diff(bounds)), pa.array(number), pa.array(first, mask=none), pa.array(last, mask=none),
@@ -146,11 +154,11 @@ def scan_licenses(
     ids = docs.schema["doc_id"].dataType.simpleString()
     scanned = numbered(docs, "doc_id", "text").mapInArrow(scan, f"doc_id {ids}, row long, {SCHEMA}")
     own = ["row", "doc_id", "n_words", "n_base", "first_word", "last_word", "base"]
-    lines = scanned.select(*own, F.explode_outer("blocks").alias("line")).select(*own, "line", F.posexplode_outer("line").alias("place", "word"))
+    windows = scanned.select(*own, F.explode_outer("blocks").alias("window")).select(*own, "window", F.posexplode_outer("window").alias("place", "word"))
     # Equal words at these places leave room for so many shared words before and behind them.
-    room = F.least("place", "notice_place") + F.least(F.size("line") - F.col("place"), F.size("notice") - F.col("notice_place"))
-    shared = F.when(room >= F.col("needed"), F.size(F.array_intersect("line", "notice")))
-    matched = lines.join(prefixes, "word", "left").withColumn("shared", shared)
+    room = F.least("place", "notice_place") + F.least(F.size("window") - F.col("place"), F.size("notice") - F.col("notice_place"))
+    shared = F.when(room >= F.col("needed"), F.size(F.array_intersect("window", "notice")))
+    matched = windows.join(prefixes, "word", "left").withColumn("shared", shared)
     fits = F.col("shared") >= F.col("needed")
     best = matched.groupBy(*own).agg(F.collect_set(F.when(fits, F.col("label"))).alias("found"), F.max(F.when(fits, F.col("shared") / F.size("notice"))).alias("share"))
     joined = lambda names: F.array_join(F.sort_array(F.array_distinct(names)), ",")

@@ -1,5 +1,3 @@
-import re
-
 from batchmart.llm import licenses
 from tests.llm.test_contamination import split
 from tests.llm.texts import by_id, odd_texts, table
@@ -15,10 +13,11 @@ def expected(text):
     phrase = {tuple(p.split()): label for p, label in licenses.PHRASES.items()}
     places = [(i, label) for i in range(len(words)) for p, label in phrase.items() if tuple(words[i : i + len(p)]) == p]
     shares = {}
-    for line in re.split("\n", text or ""):
+    size = max(len(split(notice)) for _, notice in licenses.NOTICES)
+    for window in (set(words[at : at + size]) for at in range(len(words))):
         for label, notice in licenses.NOTICES:
             wanted = set(split(notice))
-            share = len(wanted & set(split(line))) / len(wanted)
+            share = len(wanted & window) / len(wanted)
             if share >= licenses.THRESHOLD - 1e-9:
                 shares[label] = max(share, shares.get(label, 0))
     base = {label for _, label in places}
@@ -37,5 +36,14 @@ def test_scan_equals_a_plain_search(spark):
     assert found[len(texts) - 3].labels == "cc-by-nc"
 
 
+def test_notices_may_wrap_over_lines(spark):
+    texts = [
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided", "x\nAll rights\nreserved", "Licensed under CC\nBY-NC 4.0",
+        "Redistribution and use in source\nand binary forms, with or\nwithout modification, are permitted",
+    ]
+    found = by_id(licenses.scan_licenses(table(spark, texts)))
+    assert [found[k].labels for k in range(len(texts))] == ["bsd", "all-rights-reserved", "cc-by-nc", "bsd"]
+
+
 def test_empty_table(spark):
     assert licenses.scan_licenses(table(spark, ["x"]).limit(0)).count() == 0
