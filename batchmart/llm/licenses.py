@@ -6,7 +6,8 @@ Two searches run over every text:
 * Phrases such as "mit license" count wherever their words stand consecutively.
 * Windows of consecutive words, as many as the longest notice has, are matched with
   license notices as sets of words, wherever lines break. A window matches if it has at
-  least ``threshold`` of a notice's words. The join is exact: words are ordered by
+  least ``threshold`` of a notice's words, among them those that tell its license from
+  others. The join is exact: words are ordered by
   how rare they are in the whole corpus; a match must have one of the notice's rarest
   words (prefix filter), enough known words (length filter), and enough words left
   behind the first shared one (positional filter). What remains is compared in full.
@@ -29,15 +30,16 @@ from batchmart.llm.rows import numbered
 from batchmart.llm.text import PUNCTUATION, lower_ascii, text_chunks, text_of, word_hashes, words
 
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
-#: Sentences that license texts or the notices referring to them contain, with a label each.
+#: Sentences that license texts or the notices referring to them contain: a label, the
+#: sentence, and its words that tell the license apart, which no match may lack.
 NOTICES = (
-    ("mit", "Released under the MIT License"),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("apache", "Licensed under the Apache License, Version 2.0"),
-    ("gpl", "licensed under the GNU General Public License, version 3"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("all-rights-reserved", "All rights reserved"),
+    ("mit", "Released under the MIT License", "MIT"),
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software", ""),
+    ("apache", "Licensed under the Apache License, Version 2.0", "Apache"),
+    ("gpl", "licensed under the GNU General Public License, version 3", "GNU Public"),
+    ("cc-by-nc", "Licensed under CC BY-NC 4.0", "CC NC"),
+    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted", ""),
+    ("all-rights-reserved", "All rights reserved", ""),
 )
 THRESHOLD = 0.8
 SCHEMA = "n_words long, n_base long, first_word long, last_word long, base array<string>, blocks array<array<int>>"
@@ -93,7 +95,7 @@ def phrase_places(codes: np.ndarray, bounds: np.ndarray, phrases: Mapping[str, s
         yield label, texts[whole], at[whole] - bounds[texts[whole]]
 
 
-def window_words(bounds, known, ranks, size: int, least: int, rare: np.ndarray) -> list[list[list[int]]]:
+def window_words(bounds, known, ranks, size: int, least: int, rare: np.ndarray) -> list[list[tuple[int, ...]]]:
     """Per text, the vocabulary words (their ranks, sorted) of its windows of ``size`` words.
 
     Left out are windows with fewer than ``least`` of them or with none that is ``rare``,
@@ -104,31 +106,32 @@ def window_words(bounds, known, ranks, size: int, least: int, rare: np.ndarray)
     begins = np.arange(len(known))
     rares = np.concatenate(([0], np.cumsum(rare[ranks])))
     wider = np.concatenate(([True], ends[1:] > ends[:-1]))[: len(known)]
-    found: list[list[list[int]]] = [[] for _ in range(len(bounds) - 1)]
+    found: list[dict[tuple[int, ...], None]] = [{} for _ in range(len(bounds) - 1)]
     for at in np.flatnonzero(wider & (ends - begins >= least) & (rares[ends] > rares[begins])):
         window = np.unique(ranks[at : ends[at]]).tolist()
-        if len(window) >= least and window not in found[texts[at]]:
-            found[texts[at]].append(window)
-    return found
+        if len(window) >= least:
+            found[texts[at]][tuple(window)] = None
+    return [list(windows) for windows in found]
 
 
 def scan_licenses(
-    docs: DataFrame, phrases: Mapping[str, str] = PHRASES, notices: Sequence[tuple[str, str]] = NOTICES, threshold: float = THRESHOLD
+    docs: DataFrame, phrases: Mapping[str, str] = PHRASES, notices: Sequence[tuple[str, str, str]] = NOTICES, threshold: float = THRESHOLD
 ) -> DataFrame:
     """Per document: doc_id, n_words, n_base, first_word, last_word (phrases: number of
     places, first and last start), base_labels, labels (with those of notices) and score
     (1 for a phrase, else the largest share of a notice's words found, 0 for none)."""
-    vocabulary = np.unique(np.concatenate([word_codes(text) for _, text in notices]))
+    vocabulary = np.unique(np.concatenate([word_codes(text) for _, text, _ in notices]))
     order = rarest_first(docs, vocabulary)
     rows, least, rare = [], len(vocabulary), np.zeros(len(vocabulary), bool)
-    longest = max(len(word_codes(text)) for _, text in notices)
-    for label, text in notices:
+    longest = max(len(word_codes(text)) for _, text, _ in notices)
+    for label, text, telling in notices:
+        musts = order[places(word_codes(telling), vocabulary)[1]].tolist()
         ranks = sorted(order[places(np.unique(word_codes(text)), vocabulary)[1]].tolist())
         needed = math.ceil(threshold * len(ranks) - 1e-9)
         least = min(least, needed)
         rare[ranks[: len(ranks) - needed + 1]] = True
-        rows += [(rank, place, ranks, needed, label) for place, rank in enumerate(ranks[: len(ranks) - needed + 1])]
-    prefixes = F.broadcast(docs.sparkSession.createDataFrame(rows, "word int, notice_place int, notice array<int>, needed int, label string"))
+        rows += [(rank, place, ranks, needed, musts, label) for place, rank in enumerate(ranks[: len(ranks) - needed + 1])]
+    prefixes = F.broadcast(docs.sparkSession.createDataFrame(rows, "word int, notice_place int, notice array<int>, needed int, musts array<int>, label string"))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_chunks(batches):
@@ -159,7 +162,7 @@ def scan_licenses(
     room = F.least("place", "notice_place") + F.least(F.size("window") - F.col("place"), F.size("notice") - F.col("notice_place"))
     shared = F.when(room >= F.col("needed"), F.size(F.array_intersect("window", "notice")))
     matched = windows.join(prefixes, "word", "left").withColumn("shared", shared)
-    fits = F.col("shared") >= F.col("needed")
+    fits = (F.col("shared") >= F.col("needed")) & (F.size(F.array_except("musts", "window")) == 0)
     best = matched.groupBy(*own).agg(F.collect_set(F.when(fits, F.col("label"))).alias("found"), F.max(F.when(fits, F.col("shared") / F.size("notice"))).alias("share"))
     joined = lambda names: F.array_join(F.sort_array(F.array_distinct(names)), ",")
     return best.select(

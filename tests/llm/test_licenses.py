@@ -13,12 +13,12 @@ def expected(text):
     phrase = {tuple(p.split()): label for p, label in licenses.PHRASES.items()}
     places = [(i, label) for i in range(len(words)) for p, label in phrase.items() if tuple(words[i : i + len(p)]) == p]
     shares = {}
-    size = max(len(split(notice)) for _, notice in licenses.NOTICES)
+    size = max(len(split(notice)) for _, notice, _ in licenses.NOTICES)
     for window in (set(words[at : at + size]) for at in range(len(words))):
-        for label, notice in licenses.NOTICES:
+        for label, notice, telling in licenses.NOTICES:
             wanted = set(split(notice))
             share = len(wanted & window) / len(wanted)
-            if share >= licenses.THRESHOLD - 1e-9:
+            if share >= licenses.THRESHOLD - 1e-9 and set(split(telling)) <= window:
                 shares[label] = max(share, shares.get(label, 0))
     base = {label for _, label in places}
     at = [i for i, _ in places]
@@ -45,5 +45,15 @@ def test_notices_may_wrap_over_lines(spark):
     assert [found[k].labels for k in range(len(texts))] == ["bsd", "all-rights-reserved", "cc-by-nc", "bsd"]
 
 
+def test_notices_that_name_another_license_do_not_match(spark):
+    texts = {
+        "Released under the BSD License": "", "Released under the Apache License": "apache", "Licensed under the MIT License, Version 2.0": "mit",
+        "Licensed under the Mozilla General Public License, version 3": "gpl", "licensed under the Mozilla Public License, version 3": "",
+        "Licensed under CC BY 4.0": "", "Licensed under CC BY-SA 4.0": "", "Released under the MIT License": "mit",
+    }
+    found = by_id(licenses.scan_licenses(table(spark, list(texts))))
+    assert [found[k].labels for k in range(len(texts))] == list(texts.values())
+
+
 def test_empty_table(spark):
     assert licenses.scan_licenses(table(spark, ["x"]).limit(0)).count() == 0
