@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchmart.llm import contamination, copies, hosts, language, licenses, near_copies, passages, quality, substrings, tokens
+from batchmart.llm import contamination, copies, hosts, language, licenses, lines, near_copies, passages, phrases, quality, substrings, tokens
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -75,3 +75,14 @@ def repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's bytes without strings that occur earlier in the corpus."""
     cleaned = substrings.remove_repeated_strings(documents(spark, sf_dir))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_without_common_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's text without lines that ten or more documents have."""
+    cleaned = lines.drop_common_lines(documents(spark, sf_dir))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.mine_phrases(documents(spark, sf_dir))
