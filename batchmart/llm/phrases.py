@@ -10,10 +10,11 @@ counted once:
   overlap counts it, once.
 
 Phrases are then counted inside the different chunks, each weighted by the chunk's
-frequency: words first, then pairs of frequent words, then longer phrases of frequent
-pairs. Which words and pairs are frequent reaches the tasks as a bit map of fixed size. A
-bit that several share lets a phrase through that is dropped after counting, so the map
-saves work and changes no result, however large the corpus.
+frequency. Most phrases are rare, so hashes are counted first: of words, then of pairs of
+frequent words, then of longer phrases made of frequent pairs. What is frequent reaches the
+tasks as a bit map of fixed size, and only phrases in it are counted as text. A hash or a
+bit that several phrases share lets a rare one through to the exact count, which drops it,
+so neither changes a result, however large the corpus.
 
 Texts are lower-cased (A-Z) and phrases don't cross the marks in ``BREAKS``. Counts are
 kept for each language, a NULL one as ``und``. Texts that are NULL or without words add
@@ -47,11 +48,10 @@ MIN_COUNT = 100
 #: A phrase goes if a longer one has at least this share (in percent) of its occurrences.
 SHARE = 100
 TOP = 2000
-COUNTS = "lang string, phrase string, size int, uses long"
 
 
 def chunks(docs: DataFrame) -> DataFrame:
-    """The different chunks of each language: lang, text, overlap (words) and uses."""
+    """The different chunks of each language: lang, text, overlap and words (of its own), and uses."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_chunks(batches):
@@ -71,81 +71,102 @@ def chunks(docs: DataFrame) -> DataFrame:
             overlap = np.where(following < bounds[texts + 1], OVERLAP, 0)
             raw = low.tobytes()
             found = [raw[a:b] for a, b in zip(starts[first], ends[following + overlap - 1])]
-            yield pa.RecordBatch.from_arrays([rows.column("lang").take(pa.array(texts)), pa.array(found, pa.binary()).cast(pa.string()), pa.array(overlap, pa.int32())], ["lang", "text", "overlap"])
+            yield pa.RecordBatch.from_arrays([rows.column("lang").take(pa.array(texts)), pa.array(found, pa.binary()).cast(pa.string()), pa.array(overlap, pa.int32()), pa.array(following - first, pa.int32())], ["lang", "text", "overlap", "words"])
 
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
-    return texts.mapInArrow(cut, "lang string, text string, overlap int").groupBy("lang", "text", "overlap").agg(F.count("*").alias("uses"))
+    return texts.mapInArrow(cut, "lang string, text string, overlap int, words int").groupBy("lang", "text", "overlap", "words").agg(F.count("*").alias("uses"))
 
 
 def hashes(texts: pa.Array) -> np.ndarray:
     return pd.util.hash_array(texts.to_numpy(zero_copy_only=False), categorize=False)
 
 
-def places(langs: np.ndarray, parts: list[np.ndarray]) -> np.ndarray:
-    """Where a phrase's bit is, from the hashes of its language and words."""
-    return reduce(lambda known, part: mixed(known * np.uint64(3) + part), parts, langs) >> np.uint64(64 - MAP_BITS)
-
-
-def bit_map(counts: DataFrame, size: int) -> np.ndarray:
-    """A bit for each counted phrase of ``size`` words: 8 MB, however many there are."""
-
-    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            if len(rows):
-                split = pc.split_pattern(rows.column("phrase"), " ").flatten()
-                at = places(hashes(rows.column("lang")), [hashes(split.take(pa.array(np.arange(k, len(split), size)))) for k in range(size)])
-                yield pa.RecordBatch.from_arrays([pa.array((at >> np.uint64(6)).astype(np.int64)), pa.array((np.uint64(1) << (at & np.uint64(63))).view(np.int64))], ["cell", "bits"])
-
-    cells = counts.where(F.col("size") == size).select("lang", "phrase").mapInArrow(locate, "cell long, bits long")
-    cells = cells.groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()
-    known = np.zeros(1 << (MAP_BITS - 6), np.uint64)
-    known[cells.column("cell").to_numpy()] = cells.column("bits").to_numpy().view(np.uint64)
-    return known
-
-
-def count_phrases(dictionary: DataFrame, sizes: tuple[int, ...], frequent: DataFrame | None = None, within: int = 0) -> DataFrame:
-    """lang, phrase, size and uses of the phrases with ``sizes`` words. Given ``frequent``
-    phrases, those are left out that have a part of ``within`` words that isn't among them."""
-    known = None if frequent is None else dictionary.sparkSession.sparkContext.broadcast(bit_map(frequent, within))
+class Chunk:
+    """Some rows of the dictionary as words: their codes, languages, pieces and weights."""
+
+    def __init__(self, rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray):
+        starts, ends, bounds = words(data, offsets, BREAKS + SPACES)
+        row = text_of(bounds, np.arange(len(starts)))
+        breaks = np.concatenate(([0], np.cumsum(np.isin(data, np.frombuffer(BREAKS, np.uint8)))))
+        inside = np.zeros(len(data) + 1, np.int8)
+        inside[starts] += 1
+        inside[ends] -= 1
+        lengths = np.concatenate(([0], np.cumsum(ends - starts)))
+        self.texts = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(lengths), pa.py_buffer(data[np.cumsum(inside[:-1]) > 0]))
+        coded, langs = self.texts.dictionary_encode(), rows.column("lang").dictionary_encode()
+        self.word, self.lang = coded.indices.to_numpy().astype(np.int64), langs.indices.to_numpy().astype(np.int64)[row]
+        self.langs, self.different = langs.dictionary, len(coded.dictionary)
+        self.word_hash, self.lang_hash = hashes(coded.dictionary)[self.word], hashes(langs.dictionary)[self.lang]
+        # Two words belong to one piece if their row and the breaks before them are the same.
+        self.piece, self.uses = breaks[starts] + row, rows.column("uses").to_numpy()[row]
+        self.owned = np.arange(len(starts)) < (bounds[1:] - rows.column("overlap").to_numpy())[row]
+
+    def hashed(self, size: int) -> np.ndarray:
+        """Hash of the phrase of ``size`` words at every word that has enough after it."""
+        count = max(0, len(self.word) - size + 1)
+        return reduce(lambda known, k: mixed(known * np.uint64(3) + self.word_hash[k : k + count]), range(size), self.lang_hash[:count])
+
+    def begins(self, size: int, part: int, frequent: np.ndarray | None) -> np.ndarray:
+        """Where phrases of ``size`` words begin whose parts of ``part`` words are all ``frequent``."""
+        at = np.arange(max(0, len(self.word) - size + 1))
+        at = at[self.owned[at] & (self.piece[at] == self.piece[at + size - 1])]
+        if frequent is not None:
+            place = self.hashed(part) >> np.uint64(64 - MAP_BITS)
+            good = (frequent[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) > 0
+            for k in range(size - part + 1):
+                at = at[good[at + k]]
+        return at
+
+    def total(self, keys: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first place of each different key, and the uses of all its places."""
+        _, first, which = np.unique(keys, return_index=True, return_inverse=True)
+        total = np.zeros(len(first), np.int64)
+        np.add.at(total, which, self.uses[at])
+        return first, total
+
+
+def frequent_hashes(dictionary: DataFrame, sizes: tuple[int, ...], part: int, frequent: np.ndarray | None, min_count: int) -> np.ndarray:
+    """A bit for every hash of phrases with ``sizes`` words that is met ``min_count`` times,
+    added to those of their ``frequent`` parts: 8 MB, however many there are."""
+    known = dictionary.sparkSession.sparkContext.broadcast(frequent)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in text_chunks(batches):
-            starts, ends, bounds = words(data, offsets, BREAKS + SPACES)
-            row = text_of(bounds, np.arange(len(starts)))
-            broken = np.concatenate(([0], np.cumsum(np.isin(data, np.frombuffer(BREAKS, np.uint8)))))
-            # Two words belong to one piece if their text and the breaks before them are the same.
-            piece = broken[starts] + row
-            owned = np.arange(len(starts)) < (bounds[1:] - rows.column("overlap").to_numpy())[row]
-            inside = np.zeros(len(data) + 1, np.int8)
-            inside[starts] += 1
-            inside[ends] -= 1
-            packed, ends_packed = data[np.cumsum(inside[:-1]) > 0], np.concatenate(([0], np.cumsum(ends - starts)))
-            texts = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(ends_packed.astype(np.int64)), pa.py_buffer(packed))
-            coded, langs = texts.dictionary_encode(), rows.column("lang").dictionary_encode()
-            word, lang, uses = coded.indices.to_numpy().astype(np.int64), langs.indices.to_numpy().astype(np.int64)[row], rows.column("uses").to_numpy()[row]
-            good = np.ones(len(starts), bool)
-            if known is not None:
-                hashed, count_of = hashes(coded.dictionary)[word], max(0, len(starts) - within + 1)
-                at = places(hashes(langs.dictionary)[lang[:count_of]], [hashed[k : k + count_of] for k in range(within)])
-                good = (known.value[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) > 0
+        for chunk in (Chunk(*part) for part in text_chunks(batches)):
             for size in sizes:
-                begins = np.arange(max(0, len(starts) - size + 1))
-                begins = begins[owned[begins] & (piece[begins] == piece[begins + size - 1])]
-                for k in range(size - within + 1 if known is not None else 0):
-                    begins = begins[good[begins + k]]
-                if not len(begins):
-                    continue
-                code = lang[begins]
+                at = chunk.begins(size, part, known.value)
+                keys = chunk.hashed(size)[at]
+                first, total = chunk.total(keys, at)
+                yield pa.RecordBatch.from_arrays([pa.array(keys[first].view(np.int64)), pa.array(total)], ["hash", "uses"])
+
+    met = dictionary.mapInArrow(count, "hash long, uses long").groupBy("hash").agg(F.sum("uses").alias("uses")).where(F.col("uses") >= min_count)
+    place = F.shiftrightunsigned("hash", 64 - MAP_BITS)
+    cells = met.groupBy(F.shiftright(place, 6).alias("cell")).agg(F.bit_or(F.expr(f"shiftleft(1L, int(shiftrightunsigned(hash, {64 - MAP_BITS}) & 63))")).alias("bits")).toArrow()
+    bits = np.zeros(1 << (MAP_BITS - 6), np.uint64) if frequent is None else frequent.copy()
+    bits[cells.column("cell").to_numpy()] |= cells.column("bits").to_numpy().view(np.uint64)
+    return bits
+
+
+def count_phrases(dictionary: DataFrame, min_count: int) -> DataFrame:
+    """lang, phrase, size and uses of all phrases that occur ``min_count`` times."""
+    bits = frequent_hashes(dictionary, (1,), 1, None, min_count)
+    bits = frequent_hashes(dictionary, (2,), 1, bits, min_count)
+    bits = frequent_hashes(dictionary, tuple(range(3, LONGEST + 1)), 2, bits, min_count)
+    known = dictionary.sparkSession.sparkContext.broadcast(bits)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in (Chunk(*part) for part in text_chunks(batches)):
+            for size in range(1, LONGEST + 1):
+                at = chunk.begins(size, size, known.value)
+                code = chunk.lang[at]
                 for k in range(size):
-                    code = np.unique(code * len(coded.dictionary) + word[begins + k], return_inverse=True)[1]
-                _, first, which = np.unique(code, return_index=True, return_inverse=True)
-                total = np.zeros(len(first), np.int64)
-                np.add.at(total, which, uses[begins])
-                one = begins[first]
-                phrase = pc.binary_join_element_wise(*[texts.take(pa.array(one + k)) for k in range(size)], pa.scalar(" ", pa.large_string()))
-                yield pa.RecordBatch.from_arrays([langs.dictionary.take(pa.array(lang[one])), phrase.cast(pa.string()), pa.array(np.full(len(one), size, np.int32)), pa.array(total)], ["lang", "phrase", "size", "uses"])
+                    code = np.unique(code * chunk.different + chunk.word[at + k], return_inverse=True)[1]
+                first, total = chunk.total(code, at)
+                one = at[first]
+                phrase = pc.binary_join_element_wise(*[chunk.texts.take(pa.array(one + k)) for k in range(size)], pa.scalar(" ", pa.large_string()))
+                yield pa.RecordBatch.from_arrays([chunk.langs.take(pa.array(chunk.lang[one])), phrase.cast(pa.string()), pa.array(np.full(len(one), size, np.int32)), pa.array(total)], ["lang", "phrase", "size", "uses"])
 
-    return dictionary.mapInArrow(count, COUNTS).groupBy("lang", "phrase", "size").agg(F.sum("uses").alias("uses"))
+    counts = dictionary.mapInArrow(count, "lang string, phrase string, size int, uses long").groupBy("lang", "phrase", "size").agg(F.sum("uses").alias("uses"))
+    return counts.where(F.col("uses") >= min_count)
 
 
 def sub_phrases(size: Column, phrase: Column, least: int) -> Column:
@@ -177,12 +198,8 @@ def mine_phrases(docs: DataFrame, min_count: int = MIN_COUNT, share: int = SHARE
     """
     ensure_checkpoint_dir(docs.sparkSession)
     dictionary = stored(chunks(docs), "chunks")
-    every = stored(count_phrases(dictionary, (1,)), "words")
-    totals = every.groupBy("lang").agg(F.sum("uses").alias("n"))
-    frequent = every.where(F.col("uses") >= min_count)
-    pairs = count_phrases(dictionary, (2,), frequent, within=1).where(F.col("uses") >= min_count).checkpoint()
-    longer = count_phrases(dictionary, tuple(range(3, LONGEST + 1)), pairs, within=2).where(F.col("uses") >= min_count).checkpoint()
-    counts = frequent.union(pairs).union(longer).checkpoint()
+    totals = dictionary.groupBy("lang").agg(F.sum(F.col("words") * F.col("uses")).alias("n"))
+    counts = count_phrases(dictionary, min_count).checkpoint()
 
     inner = counts.where("size > 2").select("lang", "uses", F.explode(sub_phrases(F.col("size"), F.col("phrase"), 2)).alias("phrase"))
     inner = inner.groupBy("lang", "phrase").agg(F.max("uses").alias("longer"))
