@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from batchmart.operators.asof import as_of
 from batchmart.functions.columns import abs_move, exact_avg_3, nan_to_null, safe_ratio
 
 PRICE_COLUMNS = ("open", "high", "low", "close", "adj_close")
@@ -350,6 +351,29 @@ WHERE s.ticker IN (SELECT ticker FROM securities WHERE NOT is_index)
 """
 
 
+def price_against_index(bars: DataFrame, securities: DataFrame, index_ticker: str = "^QMX") -> DataFrame:
+    """Each non-index bar's adjusted close relative to the index's latest known one.
+
+    The index is brought to each trading day first, however long its gap, so bars only
+    meet one row per calendar day.
+    """
+    priced = bars.where(F.col("adj_close").isNotNull()).select("ticker", "trade_date", "adj_close")
+    index = priced.where(F.col("ticker") == F.lit(index_ticker)).select("trade_date", "adj_close")
+    stocks = priced.join(securities.where(~F.col("is_index")).select("ticker"), "ticker", "left_semi")
+    days = as_of(stocks.select("trade_date").distinct(), index, "trade_date", "latest").select(
+        "trade_date", F.col("latest.trade_date").alias("index_date"), F.col("latest.adj_close").alias("index_adj_close"))
+    relative = F.when(F.col("index_adj_close") != 0, F.col("adj_close") / F.col("index_adj_close"))
+    return stocks.join(days, "trade_date").select("ticker", "trade_date", "adj_close", "index_date", "index_adj_close", relative.alias("relative_price"))
+
+
+PRICE_AGAINST_INDEX_SQL = CURRENT_BARS_SQL + """
+SELECT s.ticker, s.trade_date, s.adj_close, i.trade_date AS index_date, i.adj_close AS index_adj_close,
+       CASE WHEN i.adj_close <> 0 THEN s.adj_close / i.adj_close END AS relative_price
+FROM (SELECT * FROM cur WHERE adj_close IS NOT NULL AND ticker IN (SELECT ticker FROM securities WHERE NOT is_index)) s
+ASOF LEFT JOIN (SELECT * FROM cur WHERE adj_close IS NOT NULL AND ticker = '^QMX') i ON s.trade_date >= i.trade_date
+"""
+
+
 def sector_monthly_return(bars: DataFrame, securities: DataFrame) -> DataFrame:
     """Mean monthly return and contributing tickers per (sector, year, month)."""
     rets = monthly_returns(bars).where(F.col("ret").isNotNull())

@@ -48,6 +48,9 @@ FROM shop_orders WHERE order_status IN ('COMPLETE', 'CLOSED')
 """
 
 
+CATALOGUE_SQL = "SELECT * FROM products"
+
+
 def order_status_counts(orders: DataFrame) -> DataFrame:
     """Number of distinct orders per exact status value; NULL is its own row."""
     return (

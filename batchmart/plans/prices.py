@@ -123,6 +123,11 @@ def index_relative_strength(spark: SparkSession, data_dir: str, index_ticker: st
     return B.index_relative_strength(_bars(spark, data_dir), read_table(spark, data_dir, "securities"), index_ticker)
 
 
+def price_against_index(spark: SparkSession, data_dir: str, index_ticker: str = "^QMX") -> DataFrame:
+    """Every security's price relative to the index, bridging days on which the index has none."""
+    return B.price_against_index(_bars(spark, data_dir), read_table(spark, data_dir, "securities"), index_ticker)
+
+
 def sector_monthly_return(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.sector_monthly_return(_bars(spark, data_dir), read_table(spark, data_dir, "securities"))
 

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from batchmart.operators import forecast, quality, recommend, retail, revenue
-from batchmart.schemas import DAILY_PRODUCT_REVENUE, ddl
+from batchmart.operators import activity, forecast, quality, recommend, retail, revenue
+from batchmart.schemas import DAILY_PRODUCT_REVENUE, PRODUCTS, ddl
 from batchmart.session import run_folder, run_suffix
-from batchmart.sinks.csv import read_csv, write_csv
+from batchmart.sinks.csv import create_text_table, overwrite_text_table, read_csv, write_csv
 from batchmart.sources.tables import read_table, register_views
 from batchmart.sources.tables import source_file_inventory as tables_inventory
 
@@ -69,6 +69,16 @@ def daily_product_revenue_table(spark: SparkSession, data_dir: str, target: str
     return spark.table(target)
 
 
+def catalogue_text_table(spark: SparkSession, data_dir: str, name: str | None = None, location: str | None = None) -> DataFrame:
+    """The product catalogue as a named headerless text table: one line per product,
+    whatever its name and description hold. Replaces the table's contents and returns the
+    rows as read back from the text."""
+    name = name or f"catalogue_{run_suffix()}"
+    create_text_table(spark, name, PRODUCTS, location or run_folder(spark, "catalogue"))
+    overwrite_text_table(read_table(spark, data_dir, "products"), name)
+    return spark.table(name)
+
+
 def order_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return retail.order_status_counts(read_table(spark, data_dir, "shop_orders"))
 
@@ -158,6 +168,14 @@ def approx_daily_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.approx_daily_customers(read_table(spark, data_dir, "shop_orders"))
 
 
+def trailing_active_customers(spark: SparkSession, data_dir: str, summaries: str | None = None) -> DataFrame:
+    """Customers who bought in the last 7, 28 and 365 days, for each day with orders, read
+    from one small stored summary per day (at ``summaries``, replaced)."""
+    path = summaries or run_folder(spark, "daily_customers")
+    activity.daily_customers(read_table(spark, data_dir, "shop_orders")).write.mode("overwrite").parquet(path)
+    return activity.trailing_customers(spark.read.parquet(path))
+
+
 def basket_product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.basket_product_pairs(*_shop(spark, data_dir))
 

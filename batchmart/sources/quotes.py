@@ -1,19 +1,31 @@
 """Price history from a remote quote provider, fetched in parallel Spark tasks.
 
-Each request row (ticker, start_day, end_day, request_id) is one fetch. Requests are
-spread over ``max_concurrent`` partitions, which caps how many fetches run at once; the
-provider range is sent with each request, since a filter cannot be pushed through the
-fetch. The caller's ``fetch`` runs on executors and must be safe to repeat, because a
+There are two ways in, and both call the same ``fetch`` on the executors:
+
+* ``fetch_price_history`` takes a table of requests, however long, and makes one fetch for
+  each row. Loads use it.
+* ``register_price_source`` makes the provider a Spark data source. A query names tickers
+  and dates in its filter, and only those are fetched. Analysts use it.
+
+At most ``max_concurrent`` tasks fetch at once. A fetch must be safe to repeat, because a
 task can be retried after a lost executor.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+import datetime as dt
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import (
+    DataSource, DataSourceReader, EqualTo, Filter, GreaterThan, GreaterThanOrEqual, In, InputPartition, LessThan,
+    LessThanOrEqual,
+)
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from batchmart.schemas import QUOTE_BARS
 
@@ -46,6 +58,8 @@ def fetch_price_history(requests: DataFrame, fetch: Fetch, max_concurrent: int =
                         columns: Mapping[str, str] = PROVIDER_COLUMNS) -> DataFrame:
     """Provider replies for every request, as a typed table with QUOTE_BARS columns.
 
+    ``requests`` has ticker, start_day and end_day (included), and a request_id if replies
+    don't bring their own. ``fetch`` gets each row as a dict, further columns included.
     ``columns`` maps the provider's column names to those of QUOTE_BARS. An empty or
     one-column reply yields no rows for that request; a reply without date or close is an
     error. A fetch error fails the
@@ -59,9 +73,86 @@ def fetch_price_history(requests: DataFrame, fetch: Fetch, max_concurrent: int =
                 if len(frame):
                     yield frame
 
-    wanted = requests.select("request_id", "ticker", "start_day", "end_day")
     return (
-        wanted.repartition(max_concurrent)
+        requests.repartition(max_concurrent)
         .mapInPandas(run, schema=QUOTE_BARS)
         .select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in QUOTE_BARS.fields])
     )
+
+
+@dataclass
+class Fetches(InputPartition):
+    """Requests that one task fetches, one after the other."""
+
+    requests: list[dict]
+
+
+def year_windows(tickers: Iterable[str], first: dt.date, last: dt.date) -> list[dict]:
+    """A request for each ticker and calendar year between two days, both included."""
+    return [
+        {"ticker": ticker, "start_day": max(first, dt.date(year, 1, 1)), "end_day": min(last, dt.date(year, 12, 31))}
+        for ticker in sorted(tickers) for year in range(first.year, last.year + 1)
+    ]
+
+
+class PriceReader(DataSourceReader):
+    """Fetches what a query's filter on ticker and date asks for.
+
+    Spark applies every filter to the replies again, so a provider may send more.
+    """
+
+    def __init__(self, fetch: Fetch, columns: Mapping[str, str], max_concurrent: int, first: dt.date, last: dt.date):
+        self.fetch, self.columns, self.max_concurrent = fetch, columns, max_concurrent
+        self.first, self.last, self.tickers = first, last, None
+
+    def pushFilters(self, filters: list[Filter]) -> Iterable[Filter]:
+        for each in filters:
+            if isinstance(each, (EqualTo, In)) and each.attribute == ("ticker",):
+                named = {each.value} if isinstance(each, EqualTo) else set(each.value)
+                self.tickers = named if self.tickers is None else self.tickers & named
+            elif isinstance(each, (EqualTo, GreaterThan, GreaterThanOrEqual, LessThan, LessThanOrEqual)) and each.attribute == ("date",):
+                day = each.value.date()
+                if not isinstance(each, (LessThan, LessThanOrEqual)):
+                    self.first = max(self.first, day)
+                if isinstance(each, LessThan) and each.value.time() == dt.time.min:
+                    day -= dt.timedelta(days=1)
+                if not isinstance(each, (GreaterThan, GreaterThanOrEqual)):
+                    self.last = min(self.last, day)
+        return filters
+
+    def partitions(self) -> list[InputPartition]:
+        if self.tickers is None:
+            raise ValueError("filter on ticker: the provider has no list of all tickers")
+        wanted = year_windows(self.tickers - {None}, self.first, self.last) if self.first <= self.last else []
+        return [Fetches(wanted[k :: self.max_concurrent]) for k in range(min(self.max_concurrent, len(wanted)))] or [Fetches([])]
+
+    def read(self, partition: Fetches) -> Iterator[pa.RecordBatch]:
+        for request in partition.requests:
+            frame = _reply_frame(self.fetch(request), request, self.columns)
+            if len(frame):
+                yield from pa.Table.from_pandas(frame, to_arrow_schema(QUOTE_BARS), preserve_index=False).to_batches()
+
+
+def register_price_source(spark: SparkSession, fetch: Fetch, name: str = "prices",
+                          columns: Mapping[str, str] = PROVIDER_COLUMNS, max_concurrent: int = 10) -> None:
+    """Let ``spark.read.format(name).load()`` read from the provider behind ``fetch``.
+
+    The rows have the columns of QUOTE_BARS. A filter on ``ticker`` is required; one on
+    ``date`` narrows the range, which else goes from the options ``start`` to ``end``
+    (``YYYY-MM-DD``, by default 1970-01-01 and today).
+    """
+    class PriceSource(DataSource):
+        @classmethod
+        def name(cls) -> str:
+            return name
+
+        def schema(self):
+            return QUOTE_BARS
+
+        def reader(self, schema) -> DataSourceReader:
+            first = dt.date.fromisoformat(self.options.get("start", "1970-01-01"))
+            last = dt.date.fromisoformat(self.options.get("end", dt.date.today().isoformat()))
+            return PriceReader(fetch, columns, max_concurrent, first, last)
+
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    spark.dataSource.register(PriceSource)

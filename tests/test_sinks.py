@@ -4,13 +4,16 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from batchmart.plans import landing, refresh
 from batchmart.plans import retail as shop
 from batchmart.schemas import DAILY_PRODUCT_REVENUE
-from batchmart.sinks.csv import read_csv, write_csv
+from batchmart.sinks.csv import create_text_table, overwrite_text_table, read_csv, write_csv
 from batchmart.sinks.jdbc import export_jdbc, read_jdbc
 from batchmart.sinks.tables import create_table, overwrite_table, reset_table
 from batchmart.session import run_suffix
+from batchmart.sources.tables import read_table
 
 # Made-up names that stress CSV quoting: commas, quotes, spaces, backslashes, Unicode.
 ROWS = [
@@ -23,6 +26,9 @@ ROWS = [
     (dt.datetime(2020, 1, 3), "Ünïcode ½ ™ \\ back", Decimal("3.10")),
 ]
 
+# Made-up texts that a line of CSV can't hold as they are, or that look like something else.
+TEXTS = [None, "", " ", "\t", "\n", "\r\n", "\\N", "\\", "\\n", "\\s", "\\\\n", "a\\", '"', '\\"', '",\n"', "#x", "\x00x", "\x00,", "\\0", "\u2028", "\x85", "end\r", "null", "NaN", "é,\n\"½\" \\r"]
+
 
 def test_csv_round_trip_is_exact(spark, scratch):
     df = spark.createDataFrame(ROWS, DAILY_PRODUCT_REVENUE)
@@ -33,6 +39,57 @@ def test_csv_round_trip_is_exact(spark, scratch):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(ROWS, key=repr)
 
 
+@pytest.mark.parametrize("columns", [1, 3])
+def test_any_text_survives_and_each_row_is_one_line(spark, scratch, columns):
+    rows = [tuple(TEXTS[(k + c) % len(TEXTS)] for c in range(columns)) for k in range(len(TEXTS))]
+    df = spark.createDataFrame(rows, ", ".join(f"c{c} string" for c in range(columns)))
+    write_csv(df.coalesce(1), scratch)
+    assert sorted(map(tuple, read_csv(spark, scratch, df.schema).collect()), key=repr) == sorted(rows, key=repr)
+    assert spark.read.option("lineSep", "\n").text(scratch).count() == len(rows)
+    name = f"texts_{run_suffix()}"
+    create_text_table(spark, name, df.schema, scratch)
+    for _ in range(2):
+        overwrite_text_table(df, name)
+        assert sorted(map(tuple, spark.table(name).collect()), key=repr) == sorted(rows, key=repr)
+
+
+def test_large_text_file_is_read_in_pieces(spark, scratch):
+    df = spark.range(4000).selectExpr("id", "concat('line\n', repeat(cast(id AS string), 50)) AS text")
+    write_csv(df.coalesce(1), scratch)
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "50000")
+    try:
+        back = read_csv(spark, scratch, df.schema)
+        assert back.rdd.getNumPartitions() > 5 and back.exceptAll(df).count() == 0 and back.count() == 4000
+    finally:
+        spark.conf.set(size, before)
+
+
+def test_files_from_elsewhere_keep_their_backslashes(spark, scratch):
+    spark.createDataFrame([("C:\\new,1",)], "value string").write.text(scratch)
+    schema = "path string, n int"
+    assert read_csv(spark, scratch, spark.createDataFrame([], schema).schema, escapes=False).collect() == [("C:\\new", 1)]
+
+
+def test_revenue_keeps_every_product_name(spark, odd, scratch):
+    """Names as they may come from a free text field; made up for the test."""
+    data = f"{scratch}/data"
+    for table in ("shop_orders", "order_items", "landing_lines"):
+        spark.read.parquet(f"{odd}/{table}.parquet").write.parquet(f"{data}/{table}.parquet")
+    names = F.element_at(F.array(*[F.lit(text) for text in TEXTS]), (F.col("product_id") % len(TEXTS) + 1).cast("int"))
+    products = spark.read.parquet(f"{odd}/products.parquet").withColumns({"product_name": names, "product_description": names})
+    products.write.parquet(f"{data}/products.parquet")
+    rows_of = lambda df: sorted(map(tuple, df.collect()), key=repr)
+    expected = rows_of(shop.retail.daily_product_revenue(*[read_table(spark, data, t) for t in ("shop_orders", "order_items", "products")]))
+    assert len({row[1] for row in expected}) > 5
+    assert rows_of(shop.daily_product_revenue(spark, data)) == expected
+    assert rows_of(shop.daily_product_revenue_sized(spark, data, num_files=2)) == expected
+    assert rows_of(shop.catalogue_text_table(spark, data)) == rows_of(read_table(spark, data, "products"))
+    merged = (landing.merge_landed_orders(spark, data), landing.load_landed_items(spark, data), landing.merge_landed_products(spark, data))
+    assert rows_of(refresh.retail_refresh(spark, data)) == rows_of(shop.retail.daily_product_revenue(*merged))
+
+
 def test_csv_sized_output_keeps_order(spark, scratch):
     df = spark.createDataFrame([(dt.datetime(2020, 1, d), f"p{d}", Decimal(d)) for d in range(1, 29)],
                                DAILY_PRODUCT_REVENUE)
@@ -74,14 +131,12 @@ def test_jdbc_copy_replaces_previous(spark):
 
 
 def test_csv_folder_named_as_table_without_copy(spark, scratch):
-    from batchmart.sinks.csv import register_csv_table
-
     df = spark.createDataFrame(ROWS, DAILY_PRODUCT_REVENUE)
     write_csv(df, f"{scratch}/named")
     name = f"csv_{run_suffix()}"
-    register_csv_table(spark, name, DAILY_PRODUCT_REVENUE, f"{scratch}/named")
+    create_text_table(spark, name, DAILY_PRODUCT_REVENUE, f"{scratch}/named")
     assert sorted(map(tuple, spark.table(name).collect()), key=repr) == sorted(ROWS, key=repr)
-    assert spark.sql(f"DESCRIBE EXTENDED {name}").where("col_name = 'Location'").first()[1].endswith("named")
+    assert spark.sql(f"DESCRIBE EXTENDED {name}_lines").where("col_name = 'Location'").first()[1].endswith("named")
 
 
 def test_source_file_inventory_counts_rows(spark, sf001):
