@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from batchmart.llm.rows import ROW, lasting_rows, numbered, without
+from batchmart.llm.rows import lasting_rows, numbered, without
 from batchmart.llm.text import PUNCTUATION, Prefixes, lower_ascii, mixed, text_chunks, text_of, whole_starts, window_minima, word_hashes, words
 from batchmart.session import ensure_checkpoint_dir
 
@@ -132,4 +132,4 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, small: int = SMALL
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents, all their columns, that share no window with the benchmark."""
     rows = lasting_rows(docs)
-    return without(rows, judged(rows.select("doc_id", "text", F.col(ROW).alias("row")), benchmark).where("n_hit > 0"))
+    return without(rows, judged(rows.select("doc_id", "text", F.col(rows.columns[-1]).alias("row")), benchmark).where("n_hit > 0"))

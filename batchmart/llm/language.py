@@ -53,6 +53,8 @@ class LanguageModel:
 
     def predict(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Number of the likeliest language and its probability, per text."""
+        if not self.languages:
+            return np.zeros(len(counts), np.int64), np.zeros(len(counts))
         chances = probabilities((weighted(counts, self.rarity) @ self.weights + self.offsets) / self.temperature)
         return chances.argmax(axis=1), chances.max(axis=1).astype(float)
 
@@ -112,7 +114,8 @@ def gram_rarity(docs: DataFrame) -> np.ndarray:
 
 
 def fit_language(docs: DataFrame, max_texts: int = MAX_TEXTS) -> LanguageModel:
-    """Fit to documents with doc_id, text and lang."""
+    """Fit to documents with doc_id, text and lang. An empty corpus gives a model that knows
+    no language; one in which no text has a language is an error."""
     known = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", "lang")
     rarity = gram_rarity(known)
     drawn = F.broadcast(known.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_texts).distinct())
@@ -128,7 +131,9 @@ def fit_language(docs: DataFrame, max_texts: int = MAX_TEXTS) -> LanguageModel:
 
     rows = known.join(drawn, "doc_id").select("text", "lang").mapInArrow(features, "lang string, features array<int>, weights array<float>").toArrow()
     if not rows.num_rows:
-        raise ValueError("fitting needs texts with a language")
+        if not docs.isEmpty():
+            raise ValueError("fitting needs texts with a language")
+        return LanguageModel([], rarity, np.zeros((BUCKETS, 0), np.float32), np.zeros(0, np.float32), 1.0)
     languages, kinds = np.unique(np.array(rows.column("lang").to_pylist()), return_inverse=True)
     lists = (rows.column(name).combine_chunks() for name in ("features", "weights"))
     return fit_rows([(np.asarray(f.values), np.asarray(w.values, float)) for f, w in zip(*lists)], kinds, languages.tolist(), rarity)

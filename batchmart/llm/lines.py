@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from batchmart.llm.rows import ROW, stored
+from batchmart.llm.rows import free_name, stored
 from batchmart.llm.text import WHITE_SPACE, text_chunks
 from batchmart.session import run_folder, run_suffix
 
@@ -37,7 +37,6 @@ MIN_DOCUMENTS = 10
 MIN_CHARACTERS = 1
 BATCHES = 8
 FANOUT = 4
-KEYS, COMMON = "__lines", "__common"
 
 
 def line_digest(line: bytes, min_characters: int) -> bytes | None:
@@ -102,8 +101,8 @@ class LineRuns:
         return found
 
 
-def with_digests(docs: DataFrame, min_characters: int) -> DataFrame:
-    """The documents with a row number and the digests of their different lines."""
+def line_digests(min_characters: int):
+    """A function that gives the digests of a text's different lines."""
 
     @F.arrow_udf("array<binary>")
     def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -114,7 +113,7 @@ def with_digests(docs: DataFrame, min_characters: int) -> DataFrame:
                 found.append(list({line_digest(line, min_characters) for line in lines} - {None}))
             yield pa.array(found, pa.list_(pa.binary()))
 
-    return docs.withColumn(ROW, F.monotonically_increasing_id()).withColumn(KEYS, digests("text"))
+    return digests
 
 
 def drop_common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_characters: int = MIN_CHARACTERS, batches: int = BATCHES) -> DataFrame:
@@ -122,21 +121,22 @@ def drop_common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_c
     n_lines (before) and n_dropped. Columns that have these two names are replaced."""
     docs = docs.drop("n_lines", "n_dropped")
     names = docs.columns
-    rows = stored(with_digests(docs, min_characters), "lines")
+    row, keys, listed = (free_name(docs, name) for name in ("__row", "__lines", "__common"))
+    rows = stored(docs.withColumns({row: F.monotonically_increasing_id(), keys: line_digests(min_characters)("text")}), "lines")
     runs = LineRuns(docs.sparkSession, min_documents)
     for number in range(batches):
-        batch = rows.where(F.pmod(F.xxhash64(ROW), F.lit(batches)) == number)
-        runs.add(batch.select(F.explode(KEYS).alias("line")))
+        batch = rows.where(F.pmod(F.xxhash64(row), F.lit(batches)) == number)
+        runs.add(batch.select(F.explode(keys).alias("line")))
     # A line that a third of the documents have fills one partition here; adaptive
     # execution splits it, since both sides come from a shuffle.
-    found = rows.select(ROW, F.explode(KEYS).alias("line")).join(runs.common(), "line", "left_semi")
-    listed = found.groupBy(ROW).agg(F.collect_list("line").alias(COMMON))
+    found = rows.select(row, F.explode(keys).alias("line")).join(runs.common(), "line", "left_semi")
+    common = found.groupBy(row).agg(F.collect_list("line").alias(listed))
 
     def clean(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, *_ in text_chunks(parts):
             kept, counts, dropped = [], [], []
-            for text, common in zip(chunk.column("text"), chunk.column(COMMON)):
-                lines, gone = (text.as_py() or "").encode().split(b"\n"), set(common.as_py() or ())
+            for text, digests in zip(chunk.column("text"), chunk.column(listed)):
+                lines, gone = (text.as_py() or "").encode().split(b"\n"), set(digests.as_py() or ())
                 left = [line for line in lines if line_digest(line, min_characters) not in gone] if gone else lines
                 kept.append(b"\n".join(left).decode() if text.is_valid else None)
                 counts.append(len(lines))
@@ -145,4 +145,4 @@ def drop_common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_c
             yield pa.RecordBatch.from_arrays([*columns, pa.array(counts, pa.int64()), pa.array(dropped, pa.int64())], [*names, "n_lines", "n_dropped"])
 
     schema = StructType([*docs.schema.fields, StructField("n_lines", LongType()), StructField("n_dropped", LongType())])
-    return rows.drop(KEYS).join(listed, ROW, "left").drop(ROW).mapInArrow(clean, schema)
+    return rows.drop(keys).join(common, row, "left").drop(row).mapInArrow(clean, schema)

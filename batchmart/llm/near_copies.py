@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchmart.llm.components import components
-from batchmart.llm.rows import ROW, lasting_rows, numbered, without
+from batchmart.llm.rows import lasting_rows, numbered, without
 from batchmart.llm.text import WHITE_SPACE, Prefixes, lower_ascii, mixed, text_chunks, whole_starts, word_hashes, words
 from batchmart.session import ensure_checkpoint_dir
 
@@ -237,4 +237,4 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """The documents, all their columns, without near copies of another."""
     rows = lasting_rows(docs)
-    return without(rows, judged(rows.select("doc_id", "text", F.col(ROW).alias("row"))).where("NOT kept"))
+    return without(rows, judged(rows.select("doc_id", "text", F.col(rows.columns[-1]).alias("row"))).where("NOT kept"))

@@ -51,10 +51,16 @@ class QualityModel:
 
 
 def fit_indicators(features: list[np.ndarray], good: np.ndarray, cost: float = 5.0, passes: int = 20, seed: int = 7) -> QualityModel:
-    """Fit from the feature numbers of each text and whether it is a good one."""
+    """Fit from the feature numbers of each text and whether it is a good one.
+
+    Without any text, as in an empty corpus, every text scores 0.5. Texts of one kind only
+    are an error.
+    """
+    size = BUCKETS + 1
+    if not len(good):
+        return QualityModel(np.zeros(size), np.zeros(size), 0.0)
     if good.all() or not good.any():
         raise ValueError("fitting needs both good and poor texts")
-    size = BUCKETS + 1
     counts = [np.bincount(np.concatenate([f for f, g in zip(features, good) if g == kind]), minlength=size) + 1.0 for kind in (True, False)]
     ratios = np.log(counts[0] / counts[0].sum()) - np.log(counts[1] / counts[1].sum())
     signs = np.where(good, 1.0, -1.0)

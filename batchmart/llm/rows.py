@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from batchmart.session import run_folder
 
-ROW = "__row"
+
+
+def free_name(docs: DataFrame, name: str) -> str:
+    """The name, with underscores added until no column of ``docs`` has it."""
+    while name.lower() in map(str.lower, docs.columns):
+        name += "_"
+    return name
 
 
 def numbered(docs: DataFrame, *columns: str) -> DataFrame:
@@ -24,8 +30,9 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
 
 
 def lasting_rows(docs: DataFrame) -> DataFrame:
-    """The documents, all their columns, with a row number that later passes see again."""
-    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+    """The documents, all their columns, with a row number that later passes see again. It
+    is the last column, under a name that the documents don't use."""
+    return stored(docs.withColumn(free_name(docs, "__row"), F.monotonically_increasing_id()), "rows")
 
 
 def without(rows: DataFrame, gone: DataFrame) -> DataFrame:
@@ -33,4 +40,5 @@ def without(rows: DataFrame, gone: DataFrame) -> DataFrame:
 
     Ids don't decide, since several documents may have the same one or none.
     """
-    return rows.join(gone.select(F.col("row").alias(ROW)), ROW, "left_anti").drop(ROW)
+    row = rows.columns[-1]
+    return rows.join(gone.select(F.col("row").alias(row)), row, "left_anti").drop(row)

@@ -7,6 +7,7 @@ depends on the chunk and its longest text, never on the size of the batch.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,8 @@ import pyarrow.compute as pc
 
 CHUNK_BYTES = 1 << 18
 CHUNK_TEXTS = 256
+#: Words of more bytes than this are hashed one by one.
+LONG_WORD = 64
 
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 #: Every byte that is neither a digit, an ASCII letter nor part of a non-ASCII character.
@@ -105,7 +108,19 @@ def byte_prefixes(data: np.ndarray) -> Prefixes:
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    return byte_prefixes(data).spans(starts, ends)
+    """A hash of every word. Each eight bytes are scrambled with all before them, so words
+    that differ in a regular pattern don't meet, as they would in a sum of powers."""
+    padded, lengths = np.append(data, np.zeros(8, np.uint8)), ends - starts
+    blocks = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    found = mixed(lengths.astype(np.uint64) + np.uint64(_SEED))
+    for done in range(0, min(LONG_WORD, lengths.max(initial=0)), 8):
+        live = np.flatnonzero(lengths > done)
+        spare = np.maximum(0, 8 - (lengths[live] - done)).astype(np.uint64) * np.uint64(8)
+        found[live] = mixed(found[live] * _BASE + (blocks[starts[live] + done] << spare))
+    for word in np.flatnonzero(lengths > LONG_WORD):
+        digest = blake2b(data[starts[word] : ends[word]].tobytes(), digest_size=8).digest()
+        found[word] = int.from_bytes(digest, "little")
+    return found
 
 
 def whole_starts(bounds: np.ndarray, size: int) -> np.ndarray:
