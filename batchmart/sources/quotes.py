@@ -33,6 +33,10 @@ from batchmart.schemas import QUOTE_BARS
 # possibly empty or with fewer columns when the provider has no data).
 Fetch = Callable[[dict], pd.DataFrame]
 
+# Short replies go back to Spark together: up to so many of them, or so many rows.
+REPLIES = 200
+REPLY_ROWS = 10_000
+
 # Column names that quote services commonly use in their history downloads.
 PROVIDER_COLUMNS = {
     "Date": "date", "Open": "open", "High": "high", "Low": "low", "Close": "close",
@@ -67,11 +71,17 @@ def fetch_price_history(requests: DataFrame, fetch: Fetch, max_concurrent: int =
     prices in a reply arrive as NULL (Arrow carries pandas NaN as a missing value).
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        replies: list[pd.DataFrame] = []
         for batch in batches:
             for request in batch.to_dict("records"):
                 frame = _reply_frame(fetch(request), request, columns)
                 if len(frame):
-                    yield frame
+                    replies.append(frame)
+                if sum(map(len, replies)) >= REPLY_ROWS or len(replies) >= REPLIES:
+                    yield pd.concat(replies, ignore_index=True)
+                    replies = []
+        if replies:
+            yield pd.concat(replies, ignore_index=True)
 
     return (
         requests.repartition(max_concurrent)
