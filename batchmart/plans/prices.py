@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from batchmart.operators import bars as B
 from batchmart.operators import deliveries as D
-from batchmart.operators import forecast, series
+from batchmart.operators import forecast, funds, series
 from batchmart.operators.calendar import date_dimension as calendar_dimension
 from batchmart.schemas import BARS
 from batchmart.session import run_folder
@@ -282,3 +282,8 @@ def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_risk_report(spark: SparkSession, data_dir: str, index_ticker: str = "^QMX") -> DataFrame:
     return series.yearly_risk_report(_bars(spark, data_dir), read_table(spark, data_dir, "securities"), index_ticker)
+
+
+def lookalike_funds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of funds whose daily returns have a correlation of at least 0.95."""
+    return funds.lookalike_funds(read_table(spark, data_dir, "fund_prices"))

@@ -73,6 +73,24 @@ QUOTE_BARS = T.StructType([
     T.StructField("fetched_at", T.TimestampNTZType()),
 ])
 
+CHECKOUT_MESSAGES = T.StructType([
+    T.StructField("message_id", T.LongType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("sent_at", T.TimestampNTZType()),
+    T.StructField("arrived_at", T.TimestampNTZType()),
+    T.StructField("order_id", T.LongType()),
+    T.StructField("order_status", T.StringType()),
+    T.StructField("product_id", T.LongType()),
+    T.StructField("quantity", T.IntegerType()),
+    T.StructField("subtotal", MONEY),
+])
+
+FUND_PRICES = T.StructType([
+    T.StructField("fund_id", T.LongType()),
+    T.StructField("price_date", T.DateType()),
+    T.StructField("unit_price", T.DoubleType()),
+])
+
 TABLES = {
     "products": PRODUCTS,
     "shop_orders": SHOP_ORDERS,
@@ -81,6 +99,8 @@ TABLES = {
     "securities": SECURITIES,
     "load_requests": LOAD_REQUESTS,
     "quote_bars": QUOTE_BARS,
+    "checkout_messages": CHECKOUT_MESSAGES,
+    "fund_prices": FUND_PRICES,
 }
 
 # Current bars: one row per ticker and trading day.

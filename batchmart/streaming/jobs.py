@@ -31,7 +31,7 @@ from batchmart.operators.merge import DELIVERY_ORDER
 from batchmart.operators.retail import COMPLETED_STATUSES, distinct_orders
 from batchmart.sources import landing as L
 from batchmart.session import ensure_state_store, run_folder
-from batchmart.sources.tables import read_table
+from batchmart.sources.tables import read_table, table_glob
 from batchmart.streaming import state
 
 
@@ -200,32 +200,27 @@ def merge_landed_orders(spark: SparkSession, landing_source: str, stored_orders:
     return state.read_latest(spark, table, ORDERS_STATE).select(*schemas.SHOP_ORDERS.fieldNames())
 
 
-def _table_glob(data_dir: str, name: str) -> str:
-    # A glob matching exactly the table's Parquet file (file streams read folders or globs).
-    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
-
-
 def stream_order_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status counts kept current from the stored orders read as a stream."""
-    return order_status_counts(spark, _table_glob(data_dir, "shop_orders"), run_folder(spark, "stream_status_counts"))
+    return order_status_counts(spark, table_glob(data_dir, "shop_orders"), run_folder(spark, "stream_status_counts"))
 
 
 def stream_daily_product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily product revenue kept current from the stored orders and items read as streams."""
     return daily_product_revenue(
-        spark, _table_glob(data_dir, "shop_orders"), _table_glob(data_dir, "order_items"),
+        spark, table_glob(data_dir, "shop_orders"), table_glob(data_dir, "order_items"),
         read_table(spark, data_dir, "products"), run_folder(spark, "stream_daily_product_revenue"),
     )
 
 
 def stream_load_quote_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current bars kept up to date from the stored replies read as a stream."""
-    return load_quote_bars(spark, _table_glob(data_dir, "quote_bars"), run_folder(spark, "stream_quote_bars"))
+    return load_quote_bars(spark, table_glob(data_dir, "quote_bars"), run_folder(spark, "stream_quote_bars"))
 
 
 def stream_merge_landed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders table kept up to date from the landed lines read as a stream."""
     return merge_landed_orders(
-        spark, _table_glob(data_dir, "landing_lines"), read_table(spark, data_dir, "shop_orders"),
+        spark, table_glob(data_dir, "landing_lines"), read_table(spark, data_dir, "shop_orders"),
         run_folder(spark, "stream_merge_landed_orders"),
     )

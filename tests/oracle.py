@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 
 STORED_TABLES = ("products", "shop_orders", "order_items", "landing_lines", "securities", "load_requests",
-                 "quote_bars")
+                 "quote_bars", "checkout_messages", "fund_prices")
 
 
 def duck_rows(data_dir: str, sql: str) -> list[tuple]:
