@@ -7,10 +7,9 @@ Fingerprints of documents and benchmark items are joined, and each hit is extend
 windows around it must equal windows of the item. An item with fewer words than a window
 is a window by itself, which is searched at every word of the documents.
 
-Only hits travel: a document without a shared fingerprint contributes one small row. If
-the benchmark has at most ``SMALL_BENCHMARK`` fingerprints, they are sent to the tasks
-and documents are compared where they are read; beyond that Spark joins the two sides
-by a shuffle. Both ways give the same rows.
+Few fingerprints travel: every task has a table of ``2**MARK_BITS`` bits that tells which
+ones the benchmark can't have, and only the others are joined. The table has the same size
+for any benchmark. A large one fills it, so that more rows reach the join, which decides.
 
 Texts that are NULL or without words have no window. Rows that repeat a document are
 judged one by one. An item whose id is NULL still marks words but isn't listed.
@@ -31,7 +30,8 @@ from batchmart.session import ensure_checkpoint_dir
 
 WINDOW = 10
 GRAM = 4
-SMALL_BENCHMARK = 1_000_000
+#: Eight megabytes.
+MARK_BITS = 26
 SCHEMA = "row long, n_words long, length int, fingerprint long, start long, windows array<long>"
 
 
@@ -39,7 +39,8 @@ def fingerprints(batches: Iterator[pa.RecordBatch], lengths: list[int], items: b
     """A row with n_words for each text, and a row for each fingerprint with the windows
     that it stands for: their length, the first one's start and their hashes.
 
-    ``lengths`` has the sizes of short items, ``known`` the fingerprints worth keeping.
+    ``lengths`` has the sizes of short items, ``known`` the table of
+    ``marked_places`` outside which no fingerprint is kept.
     """
     for rows, data, offsets in text_chunks(batches):
         low = lower_ascii(data)
@@ -63,7 +64,9 @@ def fingerprints(batches: Iterator[pa.RecordBatch], lengths: list[int], items: b
 
 def found(numbers, bounds, begins, hashes, lists, length, known) -> Iterator[pa.RecordBatch]:
     if known is not None:
-        kept = known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes if len(known) else np.zeros(len(hashes), bool)
+        bits = 5 + len(known).bit_length()
+        place = hashes >> np.uint64(64 - bits)
+        kept = (known[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
         begins, hashes, lists = begins[kept], hashes[kept], lists.filter(pa.array(kept))
     if len(begins):
         texts = text_of(bounds, begins)
@@ -87,13 +90,23 @@ def item_windows(benchmark: DataFrame) -> tuple[DataFrame, list[int]]:
     return windows, sorted(row.length for row in short)
 
 
-def judged(docs: DataFrame, benchmark: DataFrame, small: int = SMALL_BENCHMARK) -> DataFrame:
+def marked_places(marks: DataFrame, bits: int) -> np.ndarray:
+    """A table of ``2**bits`` bits, one set for the leading bits of every fingerprint. Its
+    size is the same for any benchmark."""
+    place = F.shiftrightunsigned("fingerprint", 64 - bits)
+    bit = F.expr("shiftleft(1L, CAST(place % 64 AS INT))")
+    found = marks.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    table = np.zeros(1 << (bits - 6), np.uint64)
+    table[found.column("word").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
+    return table
+
+
+def judged(docs: DataFrame, benchmark: DataFrame, mark_bits: int = MARK_BITS) -> DataFrame:
     """Per document (row, doc_id, text): row and the columns of ``find_contamination``."""
     ensure_checkpoint_dir(docs.sparkSession)
     windows, lengths = item_windows(benchmark)
     marks = windows.select("fingerprint").distinct()
-    few = marks.limit(small + 1).count() <= small
-    known = np.sort(marks.toArrow().column("fingerprint").to_numpy().view(np.uint64)) if few else None
+    known = marked_places(marks, mark_bits)
     ids = docs.schema["doc_id"].dataType
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,29 +117,26 @@ def judged(docs: DataFrame, benchmark: DataFrame, small: int = SMALL_BENCHMARK)
                 at = order[np.searchsorted(numbers, part.column("row").to_numpy(), sorter=order)]
                 yield part.append_column("doc_id", rows.column("doc_id").take(pa.array(at)))
 
-    near = docs.mapInArrow(search, f"{SCHEMA}, doc_id {ids.simpleString()}")
-    if not few:
-        near = near.join(marks.withColumn("shared", F.lit(True)), "fingerprint", "left").where("shared OR n_words IS NOT NULL")
-    spread = near.select("row", "doc_id", "n_words", "length", "start", F.posexplode_outer("windows").alias("place", "window"))
-    same = windows.select("length", "window").distinct().withColumn("equal", F.lit(True))
-    same = F.broadcast(same) if few else same
-    hits = spread.join(same, ["length", "window"], "left").where("equal OR n_words IS NOT NULL")
-    hits = hits.select("row", "doc_id", "n_words", "length", "window", (F.col("start") + F.col("place")).alias("start")).checkpoint()
+    near = docs.mapInArrow(search, f"{SCHEMA}, doc_id {ids.simpleString()}").checkpoint()
+    spread = near.where("n_words IS NULL").join(marks, "fingerprint", "left_semi").select("row", "length", "start", F.posexplode("windows").alias("place", "window"))
+    hits = spread.join(windows.select("length", "window").distinct(), ["length", "window"], "left_semi")
+    hits = hits.select("row", "length", "window", (F.col("start") + F.col("place")).alias("start")).checkpoint()
 
     end = F.col("start") + F.col("length")
     before = Window.partitionBy("row").orderBy("start", "length").rowsBetween(Window.unboundedPreceding, -1)
     fresh = F.greatest(F.lit(0), end - F.greatest("start", F.coalesce(F.max(end).over(before), F.lit(0))))
-    covered = hits.where("length IS NOT NULL").withColumn("fresh", fresh).groupBy("row").agg(F.sum("fresh").alias("n_hit"))
-    pairs = hits.join(windows.where("item_id IS NOT NULL"), ["length", "window"]).select("row", F.col("item_id").cast("string").alias("item_id")).distinct()
+    covered = hits.withColumn("fresh", fresh).groupBy("row").agg(F.sum("fresh").alias("n_hit"))
+    named = windows.where("item_id IS NOT NULL").select("length", "window", F.col("item_id").cast("string").alias("item_id")).distinct()
+    pairs = hits.select("row", "length", "window").distinct().join(named, ["length", "window"]).select("row", "item_id").distinct()
     listed = pairs.groupBy("row").agg(F.sort_array(F.collect_list("item_id")).alias("item_ids"))
-    return hits.where("n_words IS NOT NULL").join(covered, "row", "left").join(listed, "row", "left").select(
+    return near.where("n_words IS NOT NULL").join(covered, "row", "left").join(listed, "row", "left").select(
         "row", "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids")
     )
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, small: int = SMALL_BENCHMARK) -> DataFrame:
+def find_contamination(docs: DataFrame, benchmark: DataFrame, mark_bits: int = MARK_BITS) -> DataFrame:
     """Per document: doc_id, n_words, n_hit (words in a shared window) and item_ids (sorted as text)."""
-    return judged(numbered(docs, "doc_id", "text"), benchmark, small).drop("row")
+    return judged(numbered(docs, "doc_id", "text"), benchmark, mark_bits).drop("row")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Language identification by sparse multinomial logistic regression.
 
-Features are TF-IDF weights of byte n-grams hashed to ``BUCKETS`` columns. Document
+Features are TF-IDF weights of character n-grams hashed to ``BUCKETS`` columns. Document
 frequencies are counted over all texts given for learning. The model itself is fitted to
 at most ``max_texts`` of them, drawn by a hash of their id, with follow-the-regularised-
 leader steps and an elastic-net penalty that leaves most weights at zero. A temperature
@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchmart.llm.text import CHUNK_TEXTS, gram_counts, lower_ascii, text_chunks
+from batchmart.llm.text import CHUNK_TEXTS, characters, gram_counts, lower_ascii, text_chunks
 
 SIZES = (1, 2, 3)
 BUCKETS = 1 << 13
@@ -29,7 +29,7 @@ UNKNOWN = "und"
 
 
 def counts_of(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    return gram_counts(lower_ascii(data), offsets, SIZES, BUCKETS)
+    return gram_counts(*characters(lower_ascii(data), offsets), SIZES, BUCKETS)
 
 
 def weighted(counts: np.ndarray, rarity: np.ndarray) -> np.ndarray:

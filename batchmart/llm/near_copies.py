@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchmart.llm.components import components
-from batchmart.llm.rows import lasting_rows, numbered, without
+from batchmart.llm.rows import lasting_rows, without
 from batchmart.llm.text import WHITE_SPACE, Prefixes, lower_ascii, mixed, text_chunks, whole_starts, word_hashes, words
 from batchmart.session import ensure_checkpoint_dir
 
@@ -144,20 +144,16 @@ def differing_bits(one: str, other: str) -> Column:
     return F.aggregate(counts, F.lit(0), lambda total, count: total + count)
 
 
-def full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """class, shingles and map of the wanted documents (doc_id, class), written once."""
+def full_sets(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """class, shingles and map of the wanted documents (row, class), written once."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_chunks(batches):
-            found = list(shingle_sets(data, offsets))
-            right = np.flatnonzero([class_of(s) == c for s, c in zip(found, rows.column("class").to_pylist())])
-            longs = pa.list_(pa.int64())
-            columns = [[found[k].view(np.int64) for k in right], [bit_map(found[k]) for k in right]]
-            yield pa.RecordBatch.from_arrays([rows.column("class").take(pa.array(right, pa.int64())), *(pa.array(c, longs) for c in columns)], ["class", "shingles", "map"])
+            found, longs = list(shingle_sets(data, offsets)), pa.list_(pa.int64())
+            columns = [s.view(np.int64) for s in found], [bit_map(s) for s in found]
+            yield pa.RecordBatch.from_arrays([rows.column("class"), *(pa.array(c, longs) for c in columns)], ["class", "shingles", "map"])
 
-    wanted = wanted.select(F.col("doc_id").alias("wanted_id"), "class")
-    texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted_id"))).select("text", "class")
-    return texts.mapInArrow(sets, "class long, shingles array<long>, map array<long>").checkpoint()
+    return rows.select("row", "text").join(wanted, "row").select("text", "class").mapInArrow(sets, "class long, shingles array<long>, map array<long>").checkpoint()
 
 
 def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -190,11 +186,14 @@ def still_apart(members: DataFrame) -> DataFrame:
 
 
 def judged(rows: DataFrame) -> DataFrame:
-    """Per document (row, doc_id, text): row and the columns of ``find_near_copies``."""
+    """Per document (row, doc_id, text): row and the columns of ``find_near_copies``.
+
+    Texts are read twice, so a row must keep its number (see ``lasting_rows``).
+    """
     ensure_checkpoint_dir(rows.sparkSession)
     signed = signatures(rows)
     # Equal sets have equal bits, so any row can speak for its class.
-    classes = signed.where("n_shingles > 0").groupBy("class").agg(F.min_by(F.struct("doc_id", "n_shingles", "bits", "buckets"), "row").alias("one")).select("class", "one.*")
+    classes = signed.where("n_shingles > 0").groupBy("class").agg(F.min_by(F.struct("row", "n_shingles", "bits", "buckets"), "row").alias("one")).select("class", "one.*")
     spread = classes.select("class", F.explode("buckets").alias("bucket"))
     shared = spread.groupBy("bucket").agg(F.count("*").alias("classes")).where("classes > 1").checkpoint()
     crowded = spread.join(shared, "bucket").checkpoint()
@@ -203,8 +202,8 @@ def judged(rows: DataFrame) -> DataFrame:
     hub = met.groupBy("bucket").agg(F.max_by("class", F.struct("met", "class")).alias("hub")).checkpoint()
     members = crowded.select("bucket", "class").join(hub, "bucket").checkpoint()
     near = members.select("class").distinct()
-    traits = classes.join(near, "class").select("class", "doc_id", "n_shingles", "bits").checkpoint()
-    sets = full_sets(rows, traits)
+    traits = classes.join(near, "class").select("class", "row", "n_shingles", "bits").checkpoint()
+    sets = full_sets(rows, traits.select("row", "class"))
 
     hubs = traits.select(F.col("class").alias("hub"), F.col("bits").alias("hub_bits"))
     tried = members.where("class <> hub").select("class", "hub").distinct().join(traits.select("class", "bits"), "class").join(hubs, "hub")
@@ -231,7 +230,8 @@ def judged(rows: DataFrame) -> DataFrame:
 
 def find_near_copies(docs: DataFrame) -> DataFrame:
     """Per document: doc_id, n_shingles, component_id (smallest doc_id of its group), kept."""
-    return judged(numbered(docs, "doc_id", "text")).drop("row")
+    rows = lasting_rows(docs.select("doc_id", "text"))
+    return judged(rows.withColumnRenamed(rows.columns[-1], "row")).drop("row")
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:

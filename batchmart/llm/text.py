@@ -149,8 +149,15 @@ def window_minima(values: np.ndarray, width: int) -> np.ndarray:
     return (least & low).astype(np.int64)
 
 
+def characters(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of UTF-8 texts, and the texts' offsets counted in them."""
+    begun = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
+    return np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32), begun[offsets]
+
+
 def gram_counts(data: np.ndarray, offsets: np.ndarray, sizes: tuple[int, ...], buckets: int) -> np.ndarray:
-    """Counts of byte n-grams of the given sizes, hashed to ``buckets``: a row per text."""
+    """Counts of n-grams (of bytes, or of ``characters``) of the given sizes, hashed to
+    ``buckets``: a row per text."""
     texts = len(offsets) - 1
     owner = np.repeat(np.arange(texts, dtype=np.int64) * buckets, np.diff(offsets))
     total = np.zeros(texts * buckets, np.int64)

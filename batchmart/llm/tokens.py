@@ -1,15 +1,16 @@
 """Byte-level BPE: texts to token ids and back.
 
-A text is encoded as a tree. It is cut in halves down to small leaves, which the
-tokenizer library encodes, and neighbours are joined on the way up:
-
-* Between a character that isn't white space and a single space before another such
-  character, the split pattern always starts a new match. Halves cut there never
-  influence each other, so their ids are simply concatenated.
-* A match that is itself long (a run of letters, say) is cut anywhere. Its halves are
-  joined by encoding a window of tokens around the cut again. Once the window begins
-  and ends with the tokens it had before, every pair of neighbours is one that BPE
-  leaves alone, and so nothing outside the window can change; else the window grows.
+A text is encoded as a tree. It is cut in halves, wherever the middle falls, down to
+small leaves, which the tokenizer library encodes. Neighbours are joined on the way up by
+encoding a window around the cut again:
+
+* A single space between two characters that aren't white space always starts a new match
+  of the split pattern, whatever stands before or behind. So the window grows on both
+  sides to the nearest such space, and no token outside it can change.
+* A stretch without such spaces is split into its matches. A match that is itself long (a
+  run of letters, say) is cut in halves too. There the window is one of tokens. Once it
+  begins and ends with the tokens it had before, every pair of neighbours is one that BPE
+  leaves alone, and so nothing outside can change; else the window grows.
 
 Decoding concatenates the bytes of the ids up the same kind of tree. Ids are kept as
 little-endian unsigned 32-bit integers in a binary column, the layout that training
@@ -22,7 +23,7 @@ import base64
 import functools
 import hashlib
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -37,7 +38,7 @@ from batchmart.llm.text import text_chunks
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
-LEAF_CHARACTERS = 2048
+LEAF_CHARACTERS = 512
 LEAF_BYTES = 64
 #: White space as the tokenizer library's pattern engine defines it.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -79,20 +80,41 @@ def encode_bytes(bpe: tiktoken.Encoding, match: bytes) -> list[int]:
     return join_ids(bpe, encode_bytes(bpe, match[:middle]), encode_bytes(bpe, match[middle:]))
 
 
-def encode_text(bpe: tiktoken.Encoding, text: str) -> list[int]:
-    """The ids of a text, by halves cut at a single space near the middle."""
+def encode_unbroken(bpe: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids of a text that may have no place to cut it, match by match."""
     if len(text) <= LEAF_CHARACTERS:
         return bpe.encode_ordinary(text)
-    middle = len(text) // 2
-    cut = CUT_BEHIND.search(text, middle) or CUT_BEFORE.search(text, 0, middle)
-    if cut:
-        return encode_text(bpe, text[: cut.start()]) + encode_text(bpe, text[cut.start() :])
     ids: list[int] = []
     for match in MATCH.finditer(text):
         ids += encode_bytes(bpe, match[0].encode())
     return ids
 
 
+def tokens_of(bpe: tiktoken.Encoding, ids: Iterable[int], size: int) -> int:
+    """How many of the ids make up the first ``size`` bytes."""
+    count = 0
+    for token in ids:
+        if size <= 0:
+            break
+        size -= len(bpe.decode_single_token_bytes(token))
+        count += 1
+    return count
+
+
+def encode_text(bpe: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids of a text, by halves that are joined around the cut."""
+    if len(text) <= LEAF_CHARACTERS:
+        return bpe.encode_ordinary(text)
+    middle = len(text) // 2
+    before, behind = CUT_BEFORE.search(text, 0, middle), CUT_BEHIND.search(text, middle)
+    if not before and not behind:
+        return encode_unbroken(bpe, text)
+    first, last = before.start() if before else 0, behind.start() if behind else len(text)
+    left, right = encode_text(bpe, text[:middle]), encode_text(bpe, text[middle:])
+    kept = len(left) - tokens_of(bpe, reversed(left), len(text[first:middle].encode()))
+    return left[:kept] + encode_unbroken(bpe, text[first:last]) + right[tokens_of(bpe, right, len(text[middle:last].encode())) :]
+
+
 def decode_ids(bpe: tiktoken.Encoding, ids: list[int]) -> bytes:
     if len(ids) <= LEAF_CHARACTERS:
         return bpe.decode_bytes(ids)

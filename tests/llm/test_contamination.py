@@ -31,8 +31,9 @@ def test_hits_equal_a_plain_search(spark):
     long, short = split(texts[6]), split(texts[11])
     items = [(1, texts[6]), (2, " ".join(long[5:15])), (10, " ".join(long[20:23]).upper()), (11, texts[6]), (3, "one"), (4, None), (5, ""), (6, " ".join(short[-15:]))]
     benchmark = spark.createDataFrame([(*item, 0) for item in items], "item_id int, text string, doc_id int")
-    for small in (contamination.SMALL_BENCHMARK, 0):
-        found = by_id(contamination.find_contamination(table(spark, texts), benchmark, small))
+    # With a table of 64 bits nearly every fingerprint reaches the join.
+    for mark_bits in (contamination.MARK_BITS, 6):
+        found = by_id(contamination.find_contamination(table(spark, texts), benchmark, mark_bits))
         assert {k: (r.n_words, r.n_hit, r.item_ids) for k, r in found.items()} == expected(texts, items)
     assert sum(r.n_hit > 0 for r in found.values()) > 5
 

@@ -1,8 +1,9 @@
 import random
 
+import numpy as np
 import pytest
 
-from batchmart.llm import language
+from batchmart.llm import language, text
 from tests.llm.texts import SCHEMA, by_id, odd_texts, table
 
 # Made-up languages: each has its own syllables.
@@ -28,6 +29,16 @@ def test_texts_not_learned_from_get_their_language(spark):
     assert language.identify_language(docs.limit(0), model).count() == 0
 
 
+def test_ngrams_are_of_characters():
+    texts = ["héé", "", "日本日本", "ab\U0001f600"]
+    raw = [t.encode() for t in texts]
+    data, offsets = np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)])
+    points, bounds = text.characters(data, offsets)
+    assert ["".join(map(chr, points[a:b])) for a, b in zip(bounds[:-1], bounds[1:])] == texts
+    counts = text.gram_counts(points, bounds, (2,), 1 << 13)
+    assert [sorted(row[row > 0].tolist()) for row in counts] == [[1, 1], [], [1, 2], [1, 1]]
+
+
 def test_no_learnable_text_is_an_error(spark):
     with pytest.raises(ValueError, match="language"):
         language.fit_language(spark.createDataFrame([(1, None, "aa"), (2, "a", None)], "doc_id long, text string, lang string"))

@@ -42,6 +42,13 @@ def test_repeated_rows_null_ids_and_empty_tables(spark):
     assert near_copies.drop_near_copies(docs.limit(0)).count() == 0
 
 
+def test_many_rows_without_an_id(spark):
+    """Made-up documents that share no id: each text is read once for its class."""
+    docs = spark.createDataFrame([(None, " ".join(f"w{k % 40}x{j}" for j in range(20)) + f" end{k % 120}") for k in range(2000)], "doc_id long, text string")
+    found = near_copies.find_near_copies(docs).collect()
+    assert len(found) == 2000 and sum(row.kept for row in found) == 40
+
+
 def test_components_of_a_long_chain_and_a_ring(spark):
     links = [(k, k + 1) for k in range(100, 160)] + [(1, 2), (2, 3), (3, 1), (9, 7)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}

@@ -30,6 +30,16 @@ def test_last_stage_of_the_pipeline_decodes_its_ids(spark):
         assert (row.text, row.token_ids, row.n_tokens) == (texts[number], plain[number].token_ids, plain[number].n_tokens)
 
 
+def test_texts_cut_anywhere_equal_the_library():
+    """Made-up texts of the pieces that matches of the split pattern may begin or end with."""
+    bpe = tokens.encoding(tokens.read_ranks(tokens.default_rank_file()))
+    rng = random.Random(6)
+    pieces = ["a", "word", " ", "  ", "\n", "'", "'ll", "s", "é", "1", "!", "\x85", "\u3000", "日"]
+    for _ in range(300):
+        text = "".join(rng.choices(pieces, k=rng.randint(400, 2500)))
+        assert tokens.encode_text(bpe, text) == bpe.encode_ordinary(text)
+
+
 def test_long_matches_joined_from_halves_equal_the_library():
     bpe = tokens.encoding(tokens.read_ranks(tokens.default_rank_file()))
     rng = random.Random(3)
