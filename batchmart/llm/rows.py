@@ -21,18 +21,18 @@ def numbered(docs: DataFrame, *columns: str) -> DataFrame:
     return docs.select(*columns, F.monotonically_increasing_id().alias("row"))
 
 
-def stored(frame: DataFrame, name: str) -> DataFrame:
+def stored(frame: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """The frame written as Parquet to the shared folder and read again, for large results
     that several steps use: it cuts lineage like a checkpoint and is compressed."""
     folder = run_folder(frame.sparkSession, name)
-    frame.write.parquet(folder)
+    frame.write.parquet(folder, compression=compression)
     return frame.sparkSession.read.parquet(folder)
 
 
 def lasting_rows(docs: DataFrame) -> DataFrame:
     """The documents, all their columns, with a row number that later passes see again. It
     is the last column, under a name that the documents don't use."""
-    return stored(docs.withColumn(free_name(docs, "__row"), F.monotonically_increasing_id()), "rows")
+    return stored(docs.withColumn(free_name(docs, "__row"), F.monotonically_increasing_id()), "rows", "zstd")
 
 
 def without(rows: DataFrame, gone: DataFrame) -> DataFrame:
