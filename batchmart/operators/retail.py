@@ -140,12 +140,18 @@ WHERE o.order_status IN ('COMPLETE', 'CLOSED')
 def product_revenue_by(orders: DataFrame, items: DataFrame, products: DataFrame,
                        order_keys: dict[str, Column], product_columns: Sequence[str] = ("product_name",)) -> DataFrame:
     """Exact subtotal sums of completed-order items with a known product, grouped by the
-    derived order keys and the product columns.
+    derived order keys and the product columns."""
+    return revenue_of_lines(completed_items(orders, items).withColumns(order_keys), products, list(order_keys), product_columns)
+
+
+def revenue_of_lines(lines: DataFrame, products: DataFrame, order_keys: Sequence[str],
+                     product_columns: Sequence[str] = ("product_name",)) -> DataFrame:
+    """Exact subtotal sums of item rows with a known product, by their ``order_keys`` columns
+    and the product columns.
 
     Subtotals are summed per (product id, order keys) before they meet the catalogue, so
     the join moves aggregated rows whatever the catalogue's size.
     """
-    lines = completed_items(orders, items).withColumns(order_keys)
     per_product = lines.groupBy("order_item_product_id", *order_keys).agg(F.sum("order_item_subtotal").alias("partial_revenue"))
     p = products.select("product_id", *product_columns)
     joined = per_product.join(p, per_product.order_item_product_id == p.product_id, "inner")
