@@ -1,10 +1,10 @@
-"""Removal of long passages that documents share, by a compacted word graph.
+"""Removal of long passages that documents share, by a graph of word windows.
 
-Every run of ``WINDOW`` words is an edge of a De Bruijn graph, and edges that follow each
-other without a branch form a path. Spark joins compact equal paths to one, keep its
-first source document, and open paths up into edges only where the graph branches, which
-is where a shared passage begins or ends. The sources' coordinates then tell which words
-of each document a smaller ``doc_id`` has in the same order.
+Every ``WINDOW`` consecutive words are an edge of a De Bruijn graph. Edges that follow each
+other and share their least ``GRAM`` words travel as one piece (see ``repeats``). Spark
+joins reduce equal pieces to one with its first source document, and open pieces up into
+edges only where different ones share those words, as where a shared passage begins or
+ends. Pieces are not joined into longer paths, and equality rests on 64-bit hashes.
 
 Words are separated by ASCII white space and compared as they are. Passages repeated
 within one document stay. Texts that are NULL or shorter than a window keep all words.

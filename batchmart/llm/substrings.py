@@ -8,8 +8,8 @@ documents.
 Runs of windows that are repeated as a whole are found by joins (see ``repeats``). What is
 left are the places where a repetition begins or ends. Their bytes are dealt out by the
 gram that all copies of a window share, so that equal windows meet in one task. There, a
-suffix array over the distinct repeated pieces brings equal windows together exactly. It
-is built in linear time; hashes only choose the pieces. Grams with more than
+suffix array over the distinct repeated pieces brings equal windows together exactly;
+hashes only choose the pieces. Grams with more than
 ``MANY_RUNS`` different surroundings are no job for one task: their windows are combined
 by hash before the shuffle and compared by Spark.
 

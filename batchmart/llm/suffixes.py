@@ -1,4 +1,4 @@
-"""Suffix array in linear time, by groups of suffixes with a common Lyndon prefix."""
+"""Suffix array by groups of suffixes with a common Lyndon prefix."""
 
 from __future__ import annotations
 
