@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchmart.operators.retail import completed_orders, distinct_orders, matched_items, revenue_of_lines
+from batchmart.operators.retail import completed_orders, revenue_of_lines
 from batchmart.schemas import MONEY_SUM
 from batchmart.session import run_folder, run_suffix
 from batchmart.sources.tables import read_table
@@ -41,6 +41,25 @@ def order_parts(items: DataFrame, part_items: int) -> DataFrame:
     return sizes.where(F.col("size") > part_items).select("order_id", F.ceil(F.col("size") / part_items).alias("parts"))
 
 
+def dealt(orders: DataFrame, items: DataFrame, buckets: int, part_items: int = PART_ITEMS) -> dict[str, DataFrame]:
+    """Distinct orders and items with their part, one partition per bucket.
+
+    Copies of a row share its bucket, so they are removed there, and each table is shuffled
+    only once. Of the orders in several parts there are fewer than item rows by ``part_items``,
+    so every task gets their list.
+    """
+    parts = F.broadcast(order_parts(items, part_items))
+    several = F.coalesce("parts", F.lit(1))
+    headers = orders.where("order_id IS NOT NULL").join(parts, "order_id", "left")
+    headers = headers.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), several - 1)))
+    lines = items.where("order_item_order_id IS NOT NULL").withColumnRenamed("order_item_order_id", "order_id").join(parts, "order_id", "left")
+    lines = lines.withColumn("part", F.pmod(F.xxhash64("order_item_id"), several))
+    return {
+        "orders": headers.drop("parts").repartition(buckets, *KEY).dropDuplicates([*KEY]),
+        "items": lines.drop("parts").repartition(buckets, *KEY).dropDuplicates([*KEY, "order_item_id"]),
+    }
+
+
 def store_by_order(orders: DataFrame, items: DataFrame, prefix: str, location: str,
                    buckets: int | None = None, part_items: int = PART_ITEMS) -> StoredOrders:
     """Store distinct orders and items as ``<prefix>orders`` and ``<prefix>items``, replacing
@@ -51,18 +70,10 @@ def store_by_order(orders: DataFrame, items: DataFrame, prefix: str, location: s
     spark = orders.sparkSession
     if buckets is None:
         buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-items.count() // BUCKET_ITEMS))
-    parts = order_parts(items, part_items)
-    several = F.coalesce("parts", F.lit(1))
-    headers = distinct_orders(orders.where("order_id IS NOT NULL")).join(parts, "order_id", "left")
-    lines = matched_items(items).withColumnRenamed("order_item_order_id", "order_id").join(parts, "order_id", "left")
-    rows = {
-        "orders": headers.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), several - 1))),
-        "items": lines.withColumn("part", F.pmod(F.xxhash64("order_item_id"), several)),
-    }
     version = run_suffix()
-    for name, result in rows.items():
+    for name, result in dealt(orders, items, buckets, part_items).items():
         # One task per bucket, so each bucket is one file, which a join reads already sorted.
-        bucketed = result.drop("parts").repartition(buckets, *KEY).write.bucketBy(buckets, *KEY).sortBy(*KEY)
+        bucketed = result.write.bucketBy(buckets, *KEY).sortBy(*KEY)
         bucketed.mode("overwrite").option("path", f"{location}/{version}/{name}").saveAsTable(prefix + name)
     return StoredOrders(prefix + "orders", prefix + "items")
 

@@ -27,6 +27,14 @@ def test_join_has_no_exchange_and_gives_the_same_items(spark, data_root, scratch
     same_items(spark, stored, orders, items)
 
 
+def test_storing_shuffles_each_table_once(spark, data_root):
+    orders, items = (read_table(spark, f"{data_root}/odd", name) for name in ("shop_orders", "order_items"))
+    for rows in buckets.dealt(orders, items, 4).values():
+        # The other exchange counts the items of each order.
+        assert plan(rows).count("Exchange hashpartitioning") == 2
+        assert plan(rows).count("Exchange hashpartitioning(order_id") == 1
+
+
 def test_hot_order_is_dealt_over_parts(spark, data_root, scratch):
     orders, items = (read_table(spark, f"{data_root}/odd", name) for name in ("shop_orders", "order_items"))
     # Made up for the test: one completed order that holds 500 items.
