@@ -46,6 +46,12 @@ def test_shop_and_price_jobs_stay_in_the_jvm(spark, sf001):
         assert "EvalPython" not in text and "PythonUDF" not in text, job.__name__
 
 
+def test_whole_items_are_grouped_without_flags(spark, sf001):
+    for job in (shop.dedup_order_items,):
+        text = plan(job(spark, sf001))
+        assert "HashAggregate" in text and "first(order_item_quantity" not in text, job.__name__
+
+
 def test_top_k_is_limited_per_partition_before_the_shuffle(spark, sf001):
     text = plan(prices.top_volume_days(spark, sf001))
     assert "WindowGroupLimit" in text
