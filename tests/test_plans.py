@@ -47,7 +47,7 @@ def test_shop_and_price_jobs_stay_in_the_jvm(spark, sf001):
 
 
 def test_whole_items_are_grouped_without_flags(spark, sf001):
-    for job in (shop.dedup_order_items, landing.load_landed_items):
+    for job in (shop.dedup_order_items, shop.order_item_lines, landing.load_landed_items):
         text = plan(job(spark, sf001))
         assert "HashAggregate" in text and "first(order_item_quantity" not in text, job.__name__
 
