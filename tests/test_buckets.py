@@ -4,6 +4,7 @@ import pytest
 
 from batchmart.operators.retail import completed_items
 from batchmart.plans import buckets
+from batchmart.schemas import ORDER_ITEMS, SHOP_ORDERS
 from batchmart.sources.tables import read_table
 
 COLUMNS = ["order_item_id", "order_id", "order_date", "order_item_product_id", "order_item_subtotal"]
@@ -27,9 +28,12 @@ def test_join_has_no_exchange_and_gives_the_same_items(spark, data_root, scratch
     same_items(spark, stored, orders, items)
 
 
-def test_storing_shuffles_each_table_once(spark, data_root):
-    orders, items = (read_table(spark, f"{data_root}/odd", name) for name in ("shop_orders", "order_items"))
+def test_storing_shuffles_each_table_once(spark):
+    # Made up: an order and an item, each delivered twice.
+    orders = spark.createDataFrame([(1, None, 1, "CLOSED")] * 2, SHOP_ORDERS)
+    items = spark.createDataFrame([(1, 1, 1, 1, None, None)] * 2, ORDER_ITEMS)
     for rows in buckets.dealt(orders, items, 4).values():
+        assert rows.count() == 1
         # The other exchange counts the items of each order.
         assert plan(rows).count("Exchange hashpartitioning") == 2
         assert plan(rows).count("Exchange hashpartitioning(order_id") == 1

@@ -11,6 +11,7 @@ from batchmart.operators import quality, retail
 from batchmart.plans import landing, prices
 from batchmart.plans import retail as shop
 from batchmart.plans import warehouse as W
+from batchmart.schemas import TABLES
 from batchmart.sources.tables import read_table
 
 
@@ -46,9 +47,13 @@ def test_shop_and_price_jobs_stay_in_the_jvm(spark, sf001):
         assert "EvalPython" not in text and "PythonUDF" not in text, job.__name__
 
 
-def test_whole_items_are_grouped_without_flags(spark, sf001):
+def test_whole_items_are_grouped_without_flags(spark, scratch):
+    # Made up: one row that was delivered twice, and no landed files.
+    for name, rows in {"shop_orders": [(1, None, 1, "CLOSED")], "order_items": [(1, 1, 1, 1, None, None)], "products": [], "landing_lines": []}.items():
+        spark.createDataFrame(rows * 2, TABLES[name]).write.parquet(f"{scratch}/{name}.parquet")
     for job in (shop.dedup_order_items, shop.order_item_lines, landing.load_landed_items):
-        text = plan(job(spark, sf001))
+        assert job(spark, scratch).count() == 1
+        text = plan(job(spark, scratch))
         assert "HashAggregate" in text and "first(order_item_quantity" not in text, job.__name__
 
 
