@@ -9,9 +9,9 @@ applied twice.
 * ``order_status_counts``: streaming de-duplication by order id (repeated rows are whole
   copies, so the state holds ids only) and a streaming count per status
   (state in the state store); each batch upserts the changed counts.
-* ``daily_product_revenue``: de-duplicated order and item streams joined in the state
-  store without a watermark, since an item may arrive any time after its order (or
-  before it); each batch adds the newly matched subtotals to the stored sums.
+* ``daily_product_revenue``: orders and items arrive in one stream, since an item may come
+  any time after its order (or before it). Those seen so far are kept as tables, which each
+  batch joins as a whole; it adds the newly matched subtotals to the stored sums.
 * ``load_quote_bars`` and ``merge_landed_orders``: each batch picks its winner per key
   and replaces the stored row only when the winner is newer (later ``fetched_at``, or a
   later landed position), so the result does not depend on arrival order.
@@ -95,32 +95,48 @@ REVENUE_STATE = T.StructType([
 ])
 
 
+SEEN_ORDERS = T.StructType([schemas.SHOP_ORDERS[name] for name in ("order_id", "order_date")])
+SEEN_ITEMS = T.StructType([schemas.ORDER_ITEMS[name] for name in (
+    "order_item_id", "order_item_order_id", "order_item_product_id", "order_item_subtotal")])
+
+
+def _unseen(arrived: DataFrame, seen: DataFrame, key: str) -> DataFrame:
+    """One row per key that is not among the seen rows (repeated rows are whole copies)."""
+    return arrived.dropDuplicates([key]).join(seen, _null_safe_key(arrived, seen, [key]), "left_anti")
+
+
 def daily_product_revenue(spark: SparkSession, orders_source: str, items_source: str, products: DataFrame,
                           root: str, max_files: int | None = None) -> DataFrame:
-    """Keep daily product revenue current while orders and items stream in."""
-    orders = (
-        _source(spark, schemas.SHOP_ORDERS, orders_source, max_files)
-        .dropDuplicates(["order_id"])
-        .where(F.col("order_status").isin(*COMPLETED_STATUSES) & F.col("order_id").isNotNull())
-        .select("order_id", "order_date")
-    )
-    items = (
-        _source(spark, schemas.ORDER_ITEMS, items_source, max_files)
-        .dropDuplicates(["order_item_id"])
-        .where(F.col("order_item_order_id").isNotNull() & F.col("order_item_product_id").isNotNull())
-        .select("order_item_order_id", "order_item_product_id", "order_item_subtotal")
-    )
+    """Keep daily product revenue current while orders and items stream in.
+
+    Completed orders and items are stored once each under ``root``. A batch matches its new
+    items with all orders, and its new orders with the items that came before.
+    """
+    orders = _source(spark, schemas.SHOP_ORDERS, orders_source, max_files).select(
+        F.struct("order_id", "order_date", "order_status").alias("an_order"))
+    items = _source(spark, schemas.ORDER_ITEMS, items_source, max_files).select(F.struct(*SEEN_ITEMS.names).alias("an_item"))
     names = products.select("product_id", "product_name")
-    matched = (
-        orders.join(items, orders.order_id == items.order_item_order_id, "inner")
-        .join(names, F.col("order_item_product_id") == names.product_id, "inner")
-        .select("order_date", "product_name", "order_item_subtotal")
-    )
     table = f"{root}/revenue"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        delta = batch.groupBy("order_date", "product_name").agg(
-            F.sum("order_item_subtotal").alias("d_total"), F.count("order_item_subtotal").alias("d_valued"),
+        old_orders = state.read_versions(spark, f"{root}/orders", SEEN_ORDERS, batch_id)
+        old_items = state.read_versions(spark, f"{root}/items", SEEN_ITEMS, batch_id)
+        completed = F.col("order_status").isin(*COMPLETED_STATUSES) & F.col("order_id").isNotNull()
+        state.write_version(
+            _unseen(batch.where("an_order IS NOT NULL").select("an_order.*"), old_orders, "order_id")
+            .where(completed).select(*SEEN_ORDERS.names), f"{root}/orders", batch_id)
+        state.write_version(
+            _unseen(batch.where("an_item IS NOT NULL").select("an_item.*"), old_items, "order_item_id"), f"{root}/items", batch_id)
+        new_orders = spark.read.schema(SEEN_ORDERS).parquet(f"{root}/orders/v={batch_id}")
+        new_items = spark.read.schema(SEEN_ITEMS).parquet(f"{root}/items/v={batch_id}")
+
+        meet = F.col("order_item_order_id") == F.col("order_id")
+        matched = new_items.join(old_orders.unionByName(new_orders), meet).unionByName(old_items.join(new_orders, meet))
+        # Summed per product id first, so that the catalogue meets few rows.
+        sums = matched.groupBy("order_date", "order_item_product_id").agg(
+            F.sum("order_item_subtotal").alias("total"), F.count("order_item_subtotal").alias("valued"))
+        delta = sums.join(names, F.col("order_item_product_id") == F.col("product_id")).groupBy("order_date", "product_name").agg(
+            F.sum("total").alias("d_total"), F.sum("valued").alias("d_valued"),
         )
         previous = state.read_version_before(spark, table, batch_id, REVENUE_STATE)
         both = previous.join(delta, _null_safe_key(previous, delta, ["order_date", "product_name"]), "full_outer")
@@ -133,7 +149,7 @@ def daily_product_revenue(spark: SparkSession, orders_source: str, items_source:
         )
         state.write_version(merged, table, batch_id)
 
-    run_stream(matched, handle, f"{root}/_checkpoint")
+    run_stream(orders.unionByName(items, allowMissingColumns=True), handle, f"{root}/_checkpoint")
     stored = state.read_latest(spark, table, REVENUE_STATE)
     return stored.select(
         "order_date", "product_name",

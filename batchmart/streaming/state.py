@@ -8,6 +8,9 @@ applied twice. Readers take the highest version.
 
 Append logs work the same way: a batch's rows go to the ``batch_id=<id>`` partition,
 written with dynamic partition overwrite, and a batch reads only lower batch ids.
+
+A table that only gains rows can hold just the new rows in each version; its readers take
+all of them together (``read_versions``).
 """
 
 from __future__ import annotations
@@ -36,14 +39,25 @@ def versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(found)
 
 
+def _no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so joins with it cost nothing."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def read_version_before(spark: SparkSession, root: str, batch_id: int, schema: T.StructType) -> DataFrame:
     """The newest version older than ``batch_id``, or an empty table."""
     older = [v for v in versions(spark, root) if v < batch_id]
     if not older:
-        return spark.createDataFrame([], schema)
+        return _no_rows(spark, schema)
     return spark.read.schema(schema).parquet(f"{root}/v={older[-1]}")
 
 
+def read_versions(spark: SparkSession, root: str, schema: T.StructType, before: int) -> DataFrame:
+    """The rows of every version older than ``before`` together."""
+    older = [f"{root}/v={v}" for v in versions(spark, root) if v < before]
+    return spark.read.schema(schema).parquet(*older) if older else _no_rows(spark, schema)
+
+
 def read_latest(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     found = versions(spark, root)
     if not found:

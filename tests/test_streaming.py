@@ -1,5 +1,7 @@
 """Streaming jobs equal their batch results, also across a stop and restart."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from batchmart.operators import bars, retail
@@ -48,6 +50,21 @@ def test_daily_product_revenue_stream_with_late_rows(spark, odd, scratch):
     assert _rows(final) == _rows(retail.daily_product_revenue(orders, items, products))
 
 
+def test_revenue_stream_keeps_each_order_and_item_once(spark, odd, scratch):
+    orders, items = read_table(spark, odd, "shop_orders"), read_table(spark, odd, "order_items")
+    products = read_table(spark, odd, "products")
+    # Every row arrives again in a later batch, items partly before their orders.
+    _split(spark, orders.unionByName(orders), f"{scratch}/o", 3)
+    _split(spark, items.unionByName(items), f"{scratch}/i", 4)
+    root = f"{scratch}/job"
+    final = jobs.daily_product_revenue(spark, f"{scratch}/o/part=*", f"{scratch}/i/part=*", products, root, 1)
+    assert _rows(final) == _rows(retail.daily_product_revenue(orders, items, products))
+    stored = spark.read.parquet(f"{root}/items/v=*")
+    assert stored.count() == items.select("order_item_id").distinct().count()
+    # No row goes through a state store one by one.
+    assert not os.path.exists(f"{root}/_checkpoint/state")
+
+
 def test_quote_bars_stream_is_order_independent(spark, odd, scratch):
     quotes = read_table(spark, odd, "quote_bars")
     reversed_rows = quotes.withColumn("_k", F.monotonically_increasing_id()).orderBy(F.desc("_k")).drop("_k")
