@@ -28,6 +28,8 @@ BITS, BUCKETS = 16, 12
 #: A period with fewer returns says too little about a fund.
 FEWEST_DAYS = 15
 SEED = 5
+#: Funds in a block, and pairs compared in one step.
+BLOCK, AT_ONCE = 512, 256
 
 
 def fund_returns(prices: DataFrame) -> DataFrame:
@@ -77,6 +79,55 @@ def profiles(returns: DataFrame) -> DataFrame:
         profile, "fund_id long, returns array<double>, buckets array<long>")
 
 
+def in_cells(pairs: DataFrame) -> DataFrame:
+    """The pairs with a cell each, so that a fund with many pairs is in few cells.
+
+    A fund belongs to the smallest fund it is paired with. Those of one such fund form a
+    block, or several if they are more than ``BLOCK``, and two blocks form a cell.
+    """
+    near = pairs.groupBy("fund_b").agg(F.min("fund_a").alias("first"))
+    alone = pairs.select(F.col("fund_a").alias("fund_b"), F.col("fund_a").alias("first"))
+    placed = near.unionByName(alone).groupBy(F.col("fund_b").alias("fund")).agg(F.min("first").alias("first")).checkpoint()
+    parts = placed.groupBy("first").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+    blocks = placed.join(parts, "first").select("fund", F.struct("first", F.pmod(F.xxhash64("fund"), "parts").alias("part")).alias("block"))
+    side = lambda name: blocks.select(F.col("fund").alias(f"fund_{name}"), F.col("block").alias(name))
+    both = pairs.join(side("a"), "fund_a").join(side("b"), "fund_b")
+    return both.select("fund_a", "fund_b", F.xxhash64(F.least("a", "b"), F.greatest("a", "b")).alias("cell"))
+
+
+def compare_cell(pairs: pa.Table, funds: pa.Table) -> pa.Table:
+    """n_days, corr and moving (do both change their pace?) of a cell's pairs."""
+    returns = np.stack([row.values.to_numpy(zero_copy_only=False) for row in funds.column("returns")])
+    ids = funds.column("fund_id").to_numpy()
+    order = np.argsort(ids)
+    place = lambda name: order[np.searchsorted(ids, pairs.column(name).to_numpy(), sorter=order)]
+    first, second = place("fund_a"), place("fund_b")
+    found = []
+    for start in range(0, len(first), AT_ONCE):
+        a, b = returns[first[start:start + AT_ONCE]], returns[second[start:start + AT_ONCE]]
+        known = ~(np.isnan(a) | np.isnan(b))
+        days = known.sum(axis=1)
+        with np.errstate(all="ignore"):
+            moving = np.logical_and(*[np.where(known, x, np.inf).min(axis=1) < np.where(known, x, -np.inf).max(axis=1) for x in (a, b)])
+            a, b = (np.where(known, x - (np.where(known, x, 0).sum(axis=1) / days)[:, None], 0) for x in (a, b))
+            corr = (a * b).sum(axis=1) / np.sqrt((a * a).sum(axis=1)) / np.sqrt((b * b).sum(axis=1))
+        found.append((days, corr, moving))
+    days, corr, moving = (np.concatenate(column) for column in zip(*found))
+    return pa.table({"fund_a": pairs.column("fund_a"), "fund_b": pairs.column("fund_b"), "n_days": days.astype("int64"), "corr": corr, "moving": moving})
+
+
+def compared(pairs: DataFrame, funds: DataFrame) -> DataFrame:
+    """Each pair (fund_a, fund_b) with n_days, corr and moving over the days both have a return.
+
+    Returns are sent once to each cell of their fund, not along with every pair.
+    """
+    pairs = in_cells(pairs)
+    members = pairs.select(F.col("cell").alias("held_in"), F.explode(F.array("fund_a", "fund_b")).alias("fund_id")).distinct()
+    laid = members.join(funds.select("fund_id", "returns"), "fund_id")
+    return pairs.groupBy("cell").cogroup(laid.groupBy("held_in")).applyInArrow(
+        compare_cell, "fund_a long, fund_b long, n_days long, corr double, moving boolean")
+
+
 def lookalike_funds(prices: DataFrame, alike: float = 0.95, fewest_days: int = 60) -> DataFrame:
     """Pairs of funds (fund_a < fund_b) with n_days, the days on which both have a return,
     and corr, the correlation of their returns on these days.
@@ -87,12 +138,8 @@ def lookalike_funds(prices: DataFrame, alike: float = 0.95, fewest_days: int = 6
     """
     ensure_checkpoint_dir(prices.sparkSession)
     funds = profiles(fund_returns(prices)).checkpoint()
-    pairs = co_occurrence_counts(funds.select("fund_id", F.explode("buckets").alias("bucket")), "bucket", "fund_id")
-    side = lambda name: funds.select(F.col("fund_id").alias(f"fund_{name}"), F.col("returns").alias(name))
-    both = pairs.select(F.col("item_a").alias("fund_a"), F.col("item_b").alias("fund_b")).join(side("a"), "fund_a").join(side("b"), "fund_b")
-    days = both.select("fund_a", "fund_b", F.inline(F.arrays_zip("a", "b"))).where("a IS NOT NULL AND b IS NOT NULL")
-    judged = days.groupBy("fund_a", "fund_b").agg(
-        F.count("*").alias("n_days"), F.corr("a", "b").alias("corr"), ((F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))).alias("moving"))
+    met = co_occurrence_counts(funds.select("fund_id", F.explode("buckets").alias("bucket")), "bucket", "fund_id")
+    judged = compared(met.select(F.col("item_a").alias("fund_a"), F.col("item_b").alias("fund_b")).checkpoint(), funds)
     return judged.where(F.col("moving") & (F.col("n_days") >= fewest_days) & (F.col("corr") >= alike)).drop("moving")
 
 

@@ -61,3 +61,16 @@ def test_still_funds_and_unknown_prices(spark):
     found = funds.lookalike_funds(table).collect()
     assert [(row.fund_a, row.fund_b, row.n_days) for row in found] == [(1, 2, 78)]
     assert funds.lookalike_funds(table.limit(0)).count() == 0
+
+
+def test_a_fund_with_many_pairs_is_in_few_cells(spark, monkeypatch):
+    monkeypatch.setattr(funds, "BLOCK", 10)
+    family = [(a, b) for a in range(40) for b in range(a + 1, 40)]
+    table = spark.createDataFrame([*family, (50, 51), (3, 50)], "fund_a long, fund_b long")
+    rows = funds.in_cells(table).collect()
+    assert sorted((row.fund_a, row.fund_b) for row in rows) == sorted([*family, (50, 51), (3, 50)])
+    cells = {}
+    for row in rows:
+        for fund in (row.fund_a, row.fund_b):
+            cells.setdefault(fund, set()).add(row.cell)
+    assert max(len(found) for found in cells.values()) <= 5
