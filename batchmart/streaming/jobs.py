@@ -176,6 +176,18 @@ ORDERS_STATE = T.StructType(schemas.SHOP_ORDERS.fields + [
 ])
 
 
+def newest_orders(stored: DataFrame, landed: DataFrame) -> DataFrame:
+    """Every order's later row, of the stored and the landed one (both one per order id).
+
+    Rows of the starting table have no landing position and count as earliest. Stored rows
+    are gone through once.
+    """
+    stored_key, landed_key = (F.struct(*[F.col(f"{side}.{c}") for c in DELIVERY_ORDER]) for side in ("p", "n"))
+    newer = F.col("n.order_id").isNotNull() & (F.col("p.landed_at").isNull() | (landed_key > stored_key))
+    return stored.alias("p").join(landed.alias("n"), F.col("p.order_id") == F.col("n.order_id"), "full_outer").select(
+        *[F.when(newer, F.col(f"n.{c}")).otherwise(F.col(f"p.{c}")).alias(c) for c in ORDERS_STATE.fieldNames()])
+
+
 def merge_landed_orders(spark: SparkSession, landing_source: str, stored_orders: DataFrame, root: str,
                         max_files: int | None = None) -> DataFrame:
     """Merge landed order lines into the orders table as landing files arrive.
@@ -205,12 +217,7 @@ def merge_landed_orders(spark: SparkSession, landing_source: str, stored_orders:
             )
         else:
             previous = state.read_version_before(spark, table, batch_id, ORDERS_STATE)
-        incoming_key = F.struct(*[F.col(f"n.{c}") for c in DELIVERY_ORDER])
-        stored_key = F.struct(*[F.col(f"p.{c}") for c in DELIVERY_ORDER])
-        newer = winners.alias("n").join(previous.alias("p"), "order_id", "left").where(
-            F.col("p.landed_at").isNull() | (incoming_key > stored_key)
-        ).select("order_id", *[F.col(f"n.{c}").alias(c) for c in ORDERS_STATE.fieldNames()[1:]])
-        state.write_version(upsert_rows(previous, newer, ["order_id"]), table, batch_id)
+        state.write_version(newest_orders(previous, winners), table, batch_id)
 
     run_stream(lines, handle, f"{root}/_checkpoint")
     return state.read_latest(spark, table, ORDERS_STATE).select(*schemas.SHOP_ORDERS.fieldNames())

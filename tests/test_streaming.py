@@ -1,5 +1,6 @@
 """Streaming jobs equal their batch results, also across a stop and restart."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -82,3 +83,14 @@ def test_landed_orders_stream_matches_batch_merge(spark, odd, scratch):
     got = jobs.merge_landed_orders(spark, f"{scratch}/l/part=*", stored, root, max_files=1)
     want = landing_jobs.merge_landed_orders(spark, odd)
     assert _rows(got) == _rows(want)
+
+
+def test_a_batch_of_landed_orders_reads_stored_orders_once(spark, scratch):
+    when = lambda day: dt.datetime(2024, 1, day)
+    row = lambda order, status, day=None: (order, when(1), 7, status, day and when(day), day and f"landing/orders/{day}.csv", day and 1)
+    stored = [row(1, "NEW"), row(2, "OLD", 3), row(3, "OLD", 5), row(None, "NEW")]
+    landed = [row(1, "CLOSED", 4), row(2, "CLOSED", 4), row(3, "CLOSED", 4), row(4, "CLOSED", 4)]
+    spark.createDataFrame(stored, jobs.ORDERS_STATE).write.parquet(f"{scratch}/stored")
+    newest = jobs.newest_orders(spark.read.parquet(f"{scratch}/stored"), spark.createDataFrame(landed, jobs.ORDERS_STATE))
+    assert _rows(newest) == sorted([landed[0], landed[1], stored[2], landed[3], stored[3]], key=repr)
+    assert newest._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
