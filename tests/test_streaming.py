@@ -1,10 +1,13 @@
 """Streaming jobs equal their batch results, also across a stop and restart."""
 
 import datetime as dt
+import glob
 import os
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from batchmart import schemas
 from batchmart.operators import bars, retail
 from batchmart.plans import landing as landing_jobs
 from batchmart.sources.tables import read_table
@@ -51,17 +54,20 @@ def test_daily_product_revenue_stream_with_late_rows(spark, odd, scratch):
     assert _rows(final) == _rows(retail.daily_product_revenue(orders, items, products))
 
 
-def test_revenue_stream_keeps_each_order_and_item_once(spark, odd, scratch):
-    orders, items = read_table(spark, odd, "shop_orders"), read_table(spark, odd, "order_items")
-    products = read_table(spark, odd, "products")
+def test_revenue_stream_keeps_each_order_and_item_once(spark, scratch):
+    when = [dt.datetime(2024, 1, day) for day in range(1, 5)]
+    statuses = ["COMPLETE", "CLOSED", "NEW", None]
+    orders = spark.createDataFrame([(n, when[n % 4], 1, statuses[n % 3]) for n in range(12)], schemas.SHOP_ORDERS)
+    money = [Decimal("1.25"), None, Decimal("-3.10"), Decimal("7.00"), None]
+    items = spark.createDataFrame([(n, n % 14, n % 3, 1, money[n % 5], None) for n in range(40)], schemas.ORDER_ITEMS)
+    products = spark.createDataFrame([(0, 1, "pen", None, None, None), (1, 1, None, None, None, None)], schemas.PRODUCTS)
     # Every row arrives again in a later batch, items partly before their orders.
     _split(spark, orders.unionByName(orders), f"{scratch}/o", 3)
     _split(spark, items.unionByName(items), f"{scratch}/i", 4)
     root = f"{scratch}/job"
     final = jobs.daily_product_revenue(spark, f"{scratch}/o/part=*", f"{scratch}/i/part=*", products, root, 1)
     assert _rows(final) == _rows(retail.daily_product_revenue(orders, items, products))
-    stored = spark.read.parquet(f"{root}/items/v=*")
-    assert stored.count() == items.select("order_item_id").distinct().count()
+    assert spark.read.parquet(*glob.glob(f"{root}/items/v=*")).count() == 40
     # No row goes through a state store one by one.
     assert not os.path.exists(f"{root}/_checkpoint/state")
 
